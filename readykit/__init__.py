@@ -15,5 +15,16 @@ Nothing is collected to the Spark driver except fitted parameters of
 bounded size (a handful of numbers per column).
 """
 
+import sys as _sys
+
+try:
+    # Worker-side functions (grouped pandas functions, partition folds) are
+    # shipped by value, so executors need no installed copy of this package.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"

@@ -23,6 +23,7 @@ from readykit.functions.columns import (
 from readykit.functions.missing import normalize_missing
 from readykit.functions.stats import corrected_kurtosis, corrected_skewness
 from readykit.operators.ranks import exact_quantiles
+from readykit.session import cut_lineage
 
 INF = float("inf")
 
@@ -49,12 +50,14 @@ class TableProfile:
     result DataFrame is used.
     """
 
-    def __init__(self, df: DataFrame, target: str | None = None, normalized: bool = False):
+    def __init__(self, df: DataFrame, target: str | None = None, normalized: bool = False,
+                 materialize: bool = True):
         if target is not None and target not in df.columns:
             raise ValueError(f"target column {target!r} is not a column of the table")
         self.raw = df
         self.df = df if normalized else normalize_missing(df)
         self.target = target
+        self.materialize = materialize
         self.infos: list[ColumnInfo] = column_infos(self.df)
         self.spark = df.sparkSession
 
@@ -92,21 +95,20 @@ class TableProfile:
     def freq(self) -> DataFrame:
         """(column_name, s, x, c): each distinct value of each column with its count.
 
-        The NULL text row of a column counts its missing cells.
+        The NULL text row of a column counts its missing cells.  It is
+        written once to the shared checkpoint folder: every later statistic
+        reads it instead of rescanning the table, and a lost executor does
+        not send the work back to the scan.
         """
-        return self.long.groupBy("column_name", "s").agg(
+        freq = self.long.groupBy("column_name", "s").agg(
             F.count(F.lit(1)).alias("c"), F.max("x").alias("x"))
+        return cut_lineage(freq) if self.materialize else freq
 
     @cached_property
     def numeric_freq(self) -> DataFrame:
         return self.freq.where(F.col("x").isNotNull()).select("column_name", "x", "c")
 
     # ------------------------------------------------------------------ facts
-    @cached_property
-    def row_count(self) -> DataFrame:
-        """One row: n_rows."""
-        return self.df.agg(F.count(F.lit(1)).alias("n_rows"))
-
     @cached_property
     def facts(self) -> DataFrame:
         """Per column: counts, distinct values, range, moments and string lengths."""
@@ -114,6 +116,7 @@ class TableProfile:
         present = F.col("s").isNotNull()
         x = F.col("x")
         first = f.groupBy("column_name").agg(
+            F.sum("c").alias("_rows"),
             F.sum(F.when(~present, F.col("c"))).alias("_missing"),
             F.sum(F.when(present, F.col("c"))).alias("_n"),
             F.count("s").alias("n_unique"),
@@ -139,12 +142,7 @@ class TableProfile:
                 F.sum(F.col("c") * d * d * d * d).alias("_m4"),
             )
         )
-        rows = self.row_count
-        out = (
-            self.meta.join(first, "column_name", "left")
-            .join(central, "column_name", "left")
-            .crossJoin(F.broadcast(rows))
-        )
+        out = self.meta.join(first, "column_name", "left").join(central, "column_name", "left")
         n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
         numeric = F.col("kind").isin(*NUMERIC_KINDS)
         n_inf = F.coalesce(F.col("_n_inf"), F.lit(0))
@@ -171,9 +169,9 @@ class TableProfile:
             .when(constant, F.lit(0.0))
             .otherwise(corrected_kurtosis(n, g2))
         )
-        return out.select(
+        facts = out.select(
             "column_name", "position", "dtype", "kind",
-            F.col("n_rows").cast("long").alias("n_rows"),
+            F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("n_rows"),
             n.alias("n"),
             F.coalesce(F.col("_missing"), F.lit(0)).cast("long").alias("n_missing"),
             F.coalesce(F.col("n_unique"), F.lit(0)).cast("long").alias("n_unique"),
@@ -189,6 +187,7 @@ class TableProfile:
             g2.alias("g2"),
             F.when(n > 0, F.col("_len") / nd).alias("mean_length"),
         )
+        return cut_lineage(facts) if self.materialize else facts
 
     # ------------------------------------------------------------------ types
     @cached_property
@@ -297,9 +296,8 @@ def profile_of(df: DataFrame, target: str | None = None) -> TableProfile:
 def table_overview(p: TableProfile) -> DataFrame:
     """n_rows, n_cols, n_missing_cells and their percentage of all cells (2 dp)."""
     n_cols = len(p.infos)
-    cells = p.facts.agg(F.sum("n_missing").alias("m"))
-    rows = p.row_count
-    return rows.crossJoin(cells).select(
+    totals = p.facts.agg(F.max("n_rows").alias("n_rows"), F.sum("n_missing").alias("m"))
+    return totals.select(
         F.col("n_rows").cast("long").alias("n_rows"),
         F.lit(n_cols).cast("int").alias("n_cols"),
         F.coalesce(F.col("m"), F.lit(0)).cast("long").alias("n_missing_cells"),
