@@ -127,8 +127,8 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     parts = values.mapInPandas(_partition_moments(names), _MOMENT_SCHEMA)
     totals = parts.groupBy("a", "b").agg(
         F.sum("n").alias("N"),
-        (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("MA"),
-        (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("MB"),
+        F.try_divide(F.sum(F.col("n") * F.col("mean_a")), F.sum("n")).alias("MA"),
+        F.try_divide(F.sum(F.col("n") * F.col("mean_b")), F.sum("n")).alias("MB"),
         F.min("min_a").alias("min_a"),
         F.max("max_a").alias("max_a"),
     )
@@ -159,7 +159,7 @@ def _pair_grid(spark, columns: Sequence[str]) -> DataFrame:
 
 
 def _r_expr():
-    r = F.col("C") / F.sqrt(F.col("M2A") * F.col("M2B"))
+    r = F.try_divide(F.col("C"), F.sqrt(F.col("M2A") * F.col("M2B")))
     defined = (F.col("n_pairs") >= 2) & ~F.col("constant_a") & ~F.col("constant_b") & ~F.isnan(r) \
         & (F.abs(r) != F.lit(float("inf")))
     return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
@@ -223,7 +223,7 @@ def missing_correlation(df: DataFrame, float_columns: Sequence[str] = ()) -> Dat
     ])
     counts = flags.agg(*[F.sum(n).alias(n) for n in names], F.count(F.lit(1)).alias("_rows"))
     partly = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("name"), (F.col(n) > 0) & (F.col(n) < F.col("_rows")).alias("partly"))
+        F.struct(F.lit(n).alias("name"), ((F.col(n) > 0) & (F.col(n) < F.col("_rows"))).alias("partly"))
         for n in names
     ])).alias("e")).where("e.partly").select(F.col("e.name").alias("name"))
     r = pearson_long(flags, names)
@@ -272,7 +272,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str], key_free: bool = True
         F.var_pop("ra").alias("va"),
         F.var_pop("rb").alias("vb"),
     )
-    r = F.col("cov") / F.sqrt(F.col("va") * F.col("vb"))
+    r = F.try_divide(F.col("cov"), F.sqrt(F.col("va") * F.col("vb")))
     upper = stats.select(
         *keys, "n_pairs",
         F.when((F.col("n_pairs") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0),

@@ -128,7 +128,7 @@ class TableProfile:
             F.sum(F.when(present, F.col("c") * F.length("s"))).alias("_len"),
         )
         means = first.select(
-            "column_name", (F.col("_sum") / F.col("_n")).alias("_mean"), "_n_inf")
+            "column_name", F.try_divide(F.col("_sum"), F.col("_n")).alias("_mean"), "_n_inf")
         finite_means = means.where((F.col("_n_inf").isNull()) | (F.col("_n_inf") == 0)).where(
             F.col("_mean").isNotNull())
         d = x - F.col("_mean")
@@ -148,11 +148,11 @@ class TableProfile:
         n_inf = F.coalesce(F.col("_n_inf"), F.lit(0))
         constant = F.col("min") == F.col("max")
         nd = n.cast("double")
-        raw_mean = F.col("_sum") / nd
+        raw_mean = F.try_divide(F.col("_sum"), nd)
         mean = F.when(numeric & (n > 0) & ~F.isnan(raw_mean), raw_mean)
-        m2n = F.col("_m2") / nd
-        g1 = (F.col("_m3") / nd) / F.pow(m2n, 1.5)
-        g2 = (F.col("_m4") / nd) / (m2n * m2n) - 3
+        m2n = F.try_divide(F.col("_m2"), nd)
+        g1 = F.try_divide(F.try_divide(F.col("_m3"), nd), F.pow(m2n, 1.5))
+        g2 = F.try_divide(F.try_divide(F.col("_m4"), nd), m2n * m2n) - 3
         std = (
             F.when(~numeric | (n < 2), F.lit(None).cast("double"))
             .when(n_inf > 0, F.lit(None).cast("double"))
@@ -195,7 +195,7 @@ class TableProfile:
         """Per column: the facts plus ``inferred_type`` and ``cardinality_level``."""
         f = self.facts
         numeric = F.col("kind").isin(*NUMERIC_KINDS)
-        ratio = F.col("n_unique") / F.col("n_rows")
+        ratio = F.try_divide(F.col("n_unique"), F.col("n_rows"))
         inferred = (
             F.when(F.col("kind") == DATETIME, "datetime")
             .when(F.col("kind") == BOOLEAN, "boolean")
@@ -216,6 +216,21 @@ class TableProfile:
         )
         return f.withColumn("inferred_type", inferred).withColumn("cardinality_level", level)
 
+    @cached_property
+    def inferred(self) -> dict[str, str]:
+        """Semantic type per column name, on the Spark driver.
+
+        One short row per column (the table's width bounds it), for operators
+        whose plan shape depends on which columns are numeric or categorical.
+        """
+        rows = self.types.select("column_name", "inferred_type").collect()
+        found = {r["column_name"]: r["inferred_type"] for r in rows}
+        return {i.name: found[i.name] for i in self.infos}
+
+    def columns_typed(self, *types: str) -> list[str]:
+        """Names of the columns whose semantic type is one of ``types``, in table order."""
+        return [name for name, t in self.inferred.items() if t in types]
+
     @cached_property
     def semantic_numeric(self) -> DataFrame:
         """Columns typed numeric_continuous or numeric_discrete (the target included)."""
