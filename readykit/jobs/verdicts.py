@@ -3,6 +3,8 @@ the same verdict for a set of shared tables in one run."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,8 @@ def assess_table(spark: SparkSession, data_dir: str, report_dir: str | None = No
     the report table (partitioned by dataset_name and run_id)."""
     p = observations_profile(spark, data_dir)
     row = V.assess(p, OBSERVATIONS)
-    return append_assessment(row, report_dir or default_report_dir(spark), run_id or run_stamp())
+    folder = os.path.join(report_dir or default_report_dir(spark), "assessments")
+    return append_assessment(row, folder, run_id or run_stamp())
 
 
 # Shared tables and the target each is assessed with ('' for none).

@@ -112,109 +112,14 @@ class TableProfile:
     @cached_property
     def facts(self) -> DataFrame:
         """Per column: counts, distinct values, range, moments and string lengths."""
-        f = self.freq
-        present = F.col("s").isNotNull()
-        x = F.col("x")
-        first = f.groupBy("column_name").agg(
-            F.sum("c").alias("_rows"),
-            F.sum(F.when(~present, F.col("c"))).alias("_missing"),
-            F.sum(F.when(present, F.col("c"))).alias("_n"),
-            F.count("s").alias("n_unique"),
-            F.min("x").alias("min"),
-            F.max("x").alias("max"),
-            F.sum(F.when(x.isNotNull() & ~_finite(x), F.col("c"))).alias("_n_inf"),
-            F.bool_and(F.when(x.isNotNull(), _finite(x) & (x == F.rint(x)))).alias("_whole"),
-            F.sum(F.col("c") * x).alias("_sum"),
-            F.sum(F.when(present, F.col("c") * F.length("s"))).alias("_len"),
-        )
-        means = first.select(
-            "column_name", F.try_divide(F.col("_sum"), F.col("_n")).alias("_mean"), "_n_inf")
-        finite_means = means.where((F.col("_n_inf").isNull()) | (F.col("_n_inf") == 0)).where(
-            F.col("_mean").isNotNull())
-        d = x - F.col("_mean")
-        central = (
-            f.where(x.isNotNull())
-            .join(F.broadcast(finite_means.select("column_name", "_mean")), "column_name")
-            .groupBy("column_name")
-            .agg(
-                F.sum(F.col("c") * d * d).alias("_m2"),
-                F.sum(F.col("c") * d * d * d).alias("_m3"),
-                F.sum(F.col("c") * d * d * d * d).alias("_m4"),
-            )
-        )
-        out = self.meta.join(first, "column_name", "left").join(central, "column_name", "left")
-        n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-        numeric = F.col("kind").isin(*NUMERIC_KINDS)
-        n_inf = F.coalesce(F.col("_n_inf"), F.lit(0))
-        constant = F.col("min") == F.col("max")
-        nd = n.cast("double")
-        raw_mean = F.try_divide(F.col("_sum"), nd)
-        mean = F.when(numeric & (n > 0) & ~F.isnan(raw_mean), raw_mean)
-        m2n = F.try_divide(F.col("_m2"), nd)
-        g1 = F.try_divide(F.try_divide(F.col("_m3"), nd), F.pow(m2n, 1.5))
-        g2 = F.try_divide(F.try_divide(F.col("_m4"), nd), m2n * m2n) - 3
-        std = (
-            F.when(~numeric | (n < 2), F.lit(None).cast("double"))
-            .when(n_inf > 0, F.lit(None).cast("double"))
-            .when(constant, F.lit(0.0))
-            .otherwise(F.sqrt(F.col("_m2") / (nd - 1)))
-        )
-        skew = (
-            F.when(~numeric | (n < 3) | (n_inf > 0), F.lit(None).cast("double"))
-            .when(constant, F.lit(0.0))
-            .otherwise(corrected_skewness(n, g1))
-        )
-        kurt = (
-            F.when(~numeric | (n < 4) | (n_inf > 0), F.lit(None).cast("double"))
-            .when(constant, F.lit(0.0))
-            .otherwise(corrected_kurtosis(n, g2))
-        )
-        facts = out.select(
-            "column_name", "position", "dtype", "kind",
-            F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("n_rows"),
-            n.alias("n"),
-            F.coalesce(F.col("_missing"), F.lit(0)).cast("long").alias("n_missing"),
-            F.coalesce(F.col("n_unique"), F.lit(0)).cast("long").alias("n_unique"),
-            F.when(numeric, F.col("min")).alias("min"),
-            F.when(numeric, F.col("max")).alias("max"),
-            n_inf.cast("long").alias("n_inf"),
-            F.coalesce(F.col("_whole"), F.lit(True)).alias("all_whole"),
-            mean.alias("mean"),
-            std.alias("std"),
-            skew.alias("skewness"),
-            kurt.alias("kurtosis"),
-            g1.alias("g1"),
-            g2.alias("g2"),
-            F.when(n > 0, F.col("_len") / nd).alias("mean_length"),
-        )
+        facts = facts_from_freq(self.freq, self.meta, ["column_name"])
         return cut_lineage(facts) if self.materialize else facts
 
     # ------------------------------------------------------------------ types
     @cached_property
     def types(self) -> DataFrame:
         """Per column: the facts plus ``inferred_type`` and ``cardinality_level``."""
-        f = self.facts
-        numeric = F.col("kind").isin(*NUMERIC_KINDS)
-        ratio = F.try_divide(F.col("n_unique"), F.col("n_rows"))
-        inferred = (
-            F.when(F.col("kind") == DATETIME, "datetime")
-            .when(F.col("kind") == BOOLEAN, "boolean")
-            .when(numeric & (F.col("n") == 0), "numeric_continuous")
-            .when((F.col("kind") == INTEGRAL) & (F.col("n_missing") == 0) & (F.col("min") >= 0)
-                  & (ratio > ID_DISTINCT_RATIO), "id")
-            .when(numeric & F.col("all_whole") & (F.col("n_unique") <= DISCRETE_MAX_LEVELS),
-                  "numeric_discrete")
-            .when(numeric, "numeric_continuous")
-            .when(F.col("mean_length") > TEXT_MEAN_LENGTH, "text")
-            .when(F.col("n_unique") <= 2, "boolean")
-            .otherwise("categorical")
-        )
-        level = (
-            F.when((F.col("n_rows") > 0) & (ratio > HIGH_CARDINALITY_RATIO), "high")
-            .when(F.col("n_unique") > MEDIUM_CARDINALITY_LEVELS, "medium")
-            .otherwise("low")
-        )
-        return f.withColumn("inferred_type", inferred).withColumn("cardinality_level", level)
+        return with_types(self.facts)
 
     @cached_property
     def inferred(self) -> dict[str, str]:
@@ -250,30 +155,7 @@ class TableProfile:
     def fences(self) -> DataFrame:
         """Semantically numeric columns: n, q1, median, q3, lo, hi and outlier_count."""
         sem = self.semantic_numeric.select("column_name", "position", "n", "mean")
-        q = self.quartiles.drop("n")
-        iqr = F.col("q3") - F.col("q1")
-        fenced = sem.join(q, "column_name", "left").select(
-            "column_name", "position", "n", "mean", "q1", "median", "q3",
-            F.when(F.col("n") >= 4, F.col("q1") - 1.5 * iqr).alias("lo"),
-            F.when(F.col("n") >= 4, F.col("q3") + 1.5 * iqr).alias("hi"),
-        )
-        bounds = fenced.where(F.col("lo").isNotNull()).select("column_name", "lo", "hi")
-        x = F.col("x")
-        counts = (
-            self.numeric_freq.join(F.broadcast(bounds), "column_name")
-            .groupBy("column_name")
-            .agg(
-                F.sum(F.when((x < F.col("lo")) | (x > F.col("hi")), F.col("c")).otherwise(0))
-                .alias("_out"),
-                F.min(F.when(x >= F.col("lo"), x)).alias("_lw"),
-                F.max(F.when(x <= F.col("hi"), x)).alias("_uw"),
-            )
-        )
-        return fenced.join(counts, "column_name", "left").select(
-            "column_name", "position", "n", "mean", "q1", "median", "q3", "lo", "hi",
-            F.coalesce(F.col("_out"), F.lit(0)).cast("long").alias("outlier_count"),
-            F.col("_lw").alias("lower_whisker"), F.col("_uw").alias("upper_whisker"),
-        )
+        return fences_of(sem, self.quartiles, self.numeric_freq, ["column_name"]).drop("position")
 
     # ------------------------------------------------------------- top values
     @cached_property
@@ -300,6 +182,150 @@ class TableProfile:
         )
 
 
+# ---------------------------------------------------------------------------
+# Keyed building blocks: the same statistics per column, or per (file, column)
+# when many small tables are profiled at once.
+# ---------------------------------------------------------------------------
+
+def facts_from_freq(freq: DataFrame, meta: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: counts, distinct values, range, moments and string lengths.
+
+    ``freq`` has (keys, s, x, c); ``meta`` has (keys, position, dtype, kind),
+    one row per profiled column, so that empty columns still get a row.
+    Moments are two-pass: the mean first, then central sums over the
+    distinct values, which keeps them exact to rounding for any scale.
+    """
+    f = freq
+    present = F.col("s").isNotNull()
+    x = F.col("x")
+    first = f.groupBy(*keys).agg(
+        F.sum("c").alias("_rows"),
+        F.sum(F.when(~present, F.col("c"))).alias("_missing"),
+        F.sum(F.when(present, F.col("c"))).alias("_n"),
+        F.count("s").alias("n_unique"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+        F.sum(F.when(x.isNotNull() & ~_finite(x), F.col("c"))).alias("_n_inf"),
+        F.bool_and(F.when(x.isNotNull(), _finite(x) & (x == F.rint(x)))).alias("_whole"),
+        F.sum(F.col("c") * x).alias("_sum"),
+        F.sum(F.when(present, F.col("c") * F.length("s"))).alias("_len"),
+    )
+    means = first.select(*keys, F.try_divide(F.col("_sum"), F.col("_n")).alias("_mean"), "_n_inf")
+    finite_means = means.where((F.col("_n_inf").isNull()) | (F.col("_n_inf") == 0)).where(
+        F.col("_mean").isNotNull())
+    d = x - F.col("_mean")
+    central = (
+        f.where(x.isNotNull())
+        .join(finite_means.select(*keys, "_mean"), keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.col("c") * d * d).alias("_m2"),
+            F.sum(F.col("c") * d * d * d).alias("_m3"),
+            F.sum(F.col("c") * d * d * d * d).alias("_m4"),
+        )
+    )
+    out = meta.join(first, keys, "left").join(central, keys, "left")
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
+    numeric = F.col("kind").isin(*NUMERIC_KINDS)
+    n_inf = F.coalesce(F.col("_n_inf"), F.lit(0))
+    constant = F.col("min") == F.col("max")
+    nd = n.cast("double")
+    raw_mean = F.try_divide(F.col("_sum"), nd)
+    mean = F.when(numeric & (n > 0) & ~F.isnan(raw_mean), raw_mean)
+    m2n = F.try_divide(F.col("_m2"), nd)
+    g1 = F.try_divide(F.try_divide(F.col("_m3"), nd), F.pow(m2n, 1.5))
+    g2 = F.try_divide(F.try_divide(F.col("_m4"), nd), m2n * m2n) - 3
+    std = (
+        F.when(~numeric | (n < 2), F.lit(None).cast("double"))
+        .when(n_inf > 0, F.lit(None).cast("double"))
+        .when(constant, F.lit(0.0))
+        .otherwise(F.sqrt(F.try_divide(F.col("_m2"), nd - 1)))
+    )
+    skew = (
+        F.when(~numeric | (n < 3) | (n_inf > 0), F.lit(None).cast("double"))
+        .when(constant, F.lit(0.0))
+        .otherwise(corrected_skewness(n, g1))
+    )
+    kurt = (
+        F.when(~numeric | (n < 4) | (n_inf > 0), F.lit(None).cast("double"))
+        .when(constant, F.lit(0.0))
+        .otherwise(corrected_kurtosis(n, g2))
+    )
+    return out.select(
+        *keys, "position", "dtype", "kind",
+        F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        n.alias("n"),
+        F.coalesce(F.col("_missing"), F.lit(0)).cast("long").alias("n_missing"),
+        F.coalesce(F.col("n_unique"), F.lit(0)).cast("long").alias("n_unique"),
+        F.when(numeric, F.col("min")).alias("min"),
+        F.when(numeric, F.col("max")).alias("max"),
+        n_inf.cast("long").alias("n_inf"),
+        F.coalesce(F.col("_whole"), F.lit(True)).alias("all_whole"),
+        mean.alias("mean"),
+        std.alias("std"),
+        skew.alias("skewness"),
+        kurt.alias("kurtosis"),
+        g1.alias("g1"),
+        g2.alias("g2"),
+        F.when(n > 0, F.try_divide(F.col("_len"), nd)).alias("mean_length"),
+    )
+
+
+def with_types(facts: DataFrame) -> DataFrame:
+    """Add ``inferred_type`` (first matching rule) and ``cardinality_level``."""
+    numeric = F.col("kind").isin(*NUMERIC_KINDS)
+    ratio = F.try_divide(F.col("n_unique"), F.col("n_rows"))
+    inferred = (
+        F.when(F.col("kind") == DATETIME, "datetime")
+        .when(F.col("kind") == BOOLEAN, "boolean")
+        .when(numeric & (F.col("n") == 0), "numeric_continuous")
+        .when((F.col("kind") == INTEGRAL) & (F.col("n_missing") == 0) & (F.col("min") >= 0)
+              & (ratio > ID_DISTINCT_RATIO), "id")
+        .when(numeric & F.col("all_whole") & (F.col("n_unique") <= DISCRETE_MAX_LEVELS),
+              "numeric_discrete")
+        .when(numeric, "numeric_continuous")
+        .when(F.col("mean_length") > TEXT_MEAN_LENGTH, "text")
+        .when(F.col("n_unique") <= 2, "boolean")
+        .otherwise("categorical")
+    )
+    level = (
+        F.when((F.col("n_rows") > 0) & (ratio > HIGH_CARDINALITY_RATIO), "high")
+        .when(F.col("n_unique") > MEDIUM_CARDINALITY_LEVELS, "medium")
+        .otherwise("low")
+    )
+    return facts.withColumn("inferred_type", inferred).withColumn("cardinality_level", level)
+
+
+def fences_of(columns: DataFrame, quartiles: DataFrame, numeric_freq: DataFrame, keys: list[str]) -> DataFrame:
+    """IQR fences (n >= 4), outlier counts and whiskers per key.
+
+    ``columns`` has (keys, position, n, mean); ``quartiles`` (keys, q1, median, q3).
+    """
+    q = quartiles.select(*keys, "q1", "median", "q3")
+    iqr = F.col("q3") - F.col("q1")
+    fenced = columns.join(q, keys, "left").select(
+        *keys, "position", "n", "mean", "q1", "median", "q3",
+        F.when(F.col("n") >= 4, F.col("q1") - 1.5 * iqr).alias("lo"),
+        F.when(F.col("n") >= 4, F.col("q3") + 1.5 * iqr).alias("hi"),
+    )
+    bounds = fenced.where(F.col("lo").isNotNull()).select(*keys, "lo", "hi")
+    x = F.col("x")
+    counts = (
+        numeric_freq.join(bounds, keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.when((x < F.col("lo")) | (x > F.col("hi")), F.col("c")).otherwise(0)).alias("_out"),
+            F.min(F.when(x >= F.col("lo"), x)).alias("_lw"),
+            F.max(F.when(x <= F.col("hi"), x)).alias("_uw"),
+        )
+    )
+    return fenced.join(counts, keys, "left").select(
+        *keys, "position", "n", "mean", "q1", "median", "q3", "lo", "hi",
+        F.coalesce(F.col("_out"), F.lit(0)).cast("long").alias("outlier_count"),
+        F.col("_lw").alias("lower_whisker"), F.col("_uw").alias("upper_whisker"),
+    )
+
+
 def profile_of(df: DataFrame, target: str | None = None) -> TableProfile:
     return TableProfile(df, target)
 
