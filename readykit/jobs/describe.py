@@ -58,6 +58,10 @@ def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.target_histogram(p, OBSERVATIONS_REGRESSION_TARGET)
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return norm.column_profile(observations_profile(spark, data_dir), OBSERVATIONS_KEY)
+
+
 # ---- normality of observations
 def normality_shapiro(spark: SparkSession, data_dir: str) -> DataFrame:
     return norm.normality_shapiro(observations_profile(spark, data_dir), OBSERVATIONS_KEY)

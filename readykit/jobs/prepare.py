@@ -10,7 +10,7 @@ from readykit.jobs.common import (
     OBSERVATION_FEATURES, OBSERVATIONS_KEY, OBSERVATIONS_TARGET, PANEL_KEY, PANEL_TARGET, observations, panel,
 )
 from readykit.operators import encoders as enc
-from readykit.operators import prep
+from readykit.operators import linear, prep
 
 
 def _fit_apply(spark: SparkSession, data_dir: str, fit) -> DataFrame:
@@ -93,3 +93,22 @@ def encode_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.target_encode_out_of_fold(
         df, "city", OBSERVATIONS_TARGET, F.pmod(F.col(OBSERVATIONS_KEY), F.lit(5)),
         keep=[OBSERVATIONS_KEY, "city", OBSERVATIONS_TARGET])
+
+
+# Features of the lab table in table order.
+PANEL_FEATURES = [f"assay_{i:02d}" for i in range(1, 21)] + ["assay_01_copy", "ratio_a", "ratio_b", "flat_level"]
+
+
+def drop_vif(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lab features survive variance-inflation pruning, and when the others were dropped."""
+    return linear.drop_vif(panel(spark, data_dir), PANEL_FEATURES)
+
+
+def pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loadings of the principal components that hold 95% of the variance of
+    the standardised, median-filled double features of the lab table."""
+    df = panel(spark, data_dir)
+    features = [f for f in PANEL_FEATURES if f != "flat_level"]
+    medians = prep.fit_impute_median(df, features)
+    fills = {f: medians.params[f]["fill"] for f in features}
+    return linear.fit_pca(df, features, fills).frame(spark)

@@ -63,7 +63,7 @@ def assess_table(spark: SparkSession, data_dir: str, report_dir: str | None = No
     p = observations_profile(spark, data_dir)
     row = V.assess(p, OBSERVATIONS)
     folder = os.path.join(report_dir or default_report_dir(spark), "assessments")
-    return append_assessment(row, folder, run_id or run_stamp())
+    return append_assessment(row, folder, run_id or run_stamp(), [OBSERVATIONS])
 
 
 # Shared tables and the target each is assessed with ('' for none).

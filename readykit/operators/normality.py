@@ -95,4 +95,45 @@ def normality_verdict(p: TableProfile, key: str | None = None) -> DataFrame:
     )
 
 
-__all__ = ["normality_shapiro", "normality_k2", "normality_verdict", "shapiro_sample", "SEMANTIC_NUMERIC"]
+def column_profile(p: TableProfile, key: str | None = None) -> DataFrame:
+    """One full profile record per column: type, missingness, distinct count,
+    cardinality, statistics, normality, outliers and top values.
+
+    Statistics are filled for semantically numeric columns only, top values
+    for every other column.
+    """
+    t = p.types
+    semantic = F.col("inferred_type").isin(*SEMANTIC_NUMERIC)
+    verdict = normality_verdict(p, key)
+    fences = p.fences.select("column_name", "median", "outlier_count")
+    tops = p.top_values.groupBy("column_name").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "value", "share"))).alias("_tops"))
+    joined = (
+        t.join(verdict, "column_name", "left")
+        .join(fences, "column_name", "left")
+        .join(tops, "column_name", "left")
+    )
+
+    def num(c):
+        return F.when(semantic, c)
+
+    return joined.orderBy("position").select(
+        "column_name", "dtype", "inferred_type", "n_missing",
+        F.when(F.col("n_rows") > 0, round_half_up(100.0 * F.col("n_missing") / F.col("n_rows"), 2))
+        .alias("pct_missing"),
+        "n_unique", "cardinality_level",
+        num(round_half_up(F.col("mean"), 4)).alias("mean"),
+        num(round_half_up(F.col("std"), 4)).alias("std"),
+        num(round_half_up(F.col("median"), 4)).alias("median"),
+        num(round_half_up(F.col("min"), 4)).alias("min"),
+        num(round_half_up(F.col("max"), 4)).alias("max"),
+        num(round_half_up(F.col("skewness"), 4)).alias("skewness"),
+        num(round_half_up(F.col("kurtosis"), 4)).alias("kurtosis"),
+        num(F.col("is_normal")).alias("is_normal"),
+        num(F.col("normality_p_value")).alias("normality_p_value"),
+        num(F.coalesce(F.col("outlier_count"), F.lit(0)) > 0).alias("has_outliers"),
+        num(F.coalesce(F.col("outlier_count"), F.lit(0))).cast("long").alias("outlier_count"),
+        F.when(~semantic, F.transform(
+            F.coalesce(F.col("_tops"), F.array().cast("array<struct<rank:int,value:string,share:double>>")),
+            lambda e: F.struct(e["value"].alias("value"), e["share"].alias("share")))).alias("top_values"),
+    )

@@ -36,6 +36,9 @@ TEXT_MEAN_LENGTH = 60  # string column with a longer mean length is free text
 HIGH_CARDINALITY_RATIO = 0.5
 MEDIUM_CARDINALITY_LEVELS = 15
 TOP_VALUES = 5
+# Largest distinct-value count for which a column's exact quantiles are
+# taken in one aggregation buffer (about 16 bytes per distinct value).
+EXACT_BUFFER_VALUES = 1_000_000
 
 
 def _finite(c: Column) -> Column:
@@ -119,7 +122,7 @@ class TableProfile:
     @cached_property
     def types(self) -> DataFrame:
         """Per column: the facts plus ``inferred_type`` and ``cardinality_level``."""
-        return with_types(self.facts)
+        return with_types(self.facts).cache()
 
     @cached_property
     def inferred(self) -> dict[str, str]:
@@ -143,19 +146,45 @@ class TableProfile:
 
     # -------------------------------------------------------------- quantiles
     def quantiles(self, probs, names) -> DataFrame:
-        """Exact interpolated quantiles of every physically numeric column."""
-        return exact_quantiles(self.numeric_freq, ["column_name"], probs, names)
+        """Exact interpolated quantiles of every physically numeric column.
+
+        Columns with at most ``EXACT_BUFFER_VALUES`` distinct values use one
+        ``percentile`` aggregate weighted by the value counts (its buffer
+        holds one entry per distinct value, a size checked beforehand);
+        columns with more distinct values use bucketed positions, which
+        never gather a column in one task.
+        """
+        sizes = {r["column_name"]: r["n_unique"] for r in
+                 self.facts.where(F.col("kind").isin(*NUMERIC_KINDS)).select("column_name", "n_unique").collect()}
+        small = [c for c, u in sizes.items() if u <= EXACT_BUFFER_VALUES]
+        large = [c for c, u in sizes.items() if u > EXACT_BUFFER_VALUES]
+        parts = []
+        if small:
+            pct = F.percentile(F.col("x"), F.array(*[F.lit(float(q)) for q in probs]), F.col("c"))
+            agg = (self.numeric_freq.where(F.col("column_name").isin(*small))
+                   .groupBy("column_name").agg(F.sum("c").alias("n"), pct.alias("_q")))
+            parts.append(agg.select("column_name", "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]))
+        if large:
+            parts.append(exact_quantiles(self.numeric_freq.where(F.col("column_name").isin(*large)),
+                                         ["column_name"], probs, names))
+        if not parts:
+            schema = "column_name string, n bigint, " + ", ".join(f"{nm} double" for nm in names)
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out.withColumn("n", F.col("n").cast("long"))
 
     @cached_property
     def quartiles(self) -> DataFrame:
         """column_name, n, q1, median, q3 (unrounded)."""
-        return self.quantiles([0.25, 0.5, 0.75], ["q1", "median", "q3"])
+        return self.quantiles([0.25, 0.5, 0.75], ["q1", "median", "q3"]).cache()
 
     @cached_property
     def fences(self) -> DataFrame:
         """Semantically numeric columns: n, q1, median, q3, lo, hi and outlier_count."""
         sem = self.semantic_numeric.select("column_name", "position", "n", "mean")
-        return fences_of(sem, self.quartiles, self.numeric_freq, ["column_name"]).drop("position")
+        return fences_of(sem, self.quartiles, self.numeric_freq, ["column_name"]).drop("position").cache()
 
     # ------------------------------------------------------------- top values
     @cached_property

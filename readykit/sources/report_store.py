@@ -51,9 +51,8 @@ def read_reports(spark: SparkSession, report_dir: str, like: DataFrame) -> DataF
     return spark.read.schema(schema).parquet(report_dir)
 
 
-def append_assessment(row: DataFrame, report_dir: str, run_id: str) -> DataFrame:
-    """Store an assessment row for ``run_id`` and return it as stored."""
+def append_assessment(row: DataFrame, report_dir: str, run_id: str, dataset_names: list[str]) -> DataFrame:
+    """Store assessment rows for ``run_id`` and return them as stored."""
     write_reports(row, report_dir, run_id)
     back = read_reports(row.sparkSession, report_dir, row)
-    names = [r[0] for r in row.select("dataset_name").distinct().collect()]
-    return back.where(F.col("run_id") == run_id).where(F.col("dataset_name").isin(names)).select(*row.columns)
+    return back.where(F.col("run_id") == run_id).where(F.col("dataset_name").isin(dataset_names)).select(*row.columns)
