@@ -132,16 +132,15 @@ def target_encode_out_of_fold(df: DataFrame, column: str, target: str, fold: F.C
     per_level = per.groupBy("level").agg(F.sum("n").alias("ln"), F.sum("s").alias("ls"))
     per_fold = per.groupBy("_fold").agg(F.sum("n").alias("fn"), F.sum("s").alias("fs"))
     total = per.agg(F.sum("n").alias("tn"), F.sum("s").alias("ts"))
-    fold_means = per_fold.crossJoin(total).select(
-        "_fold", F.try_divide(F.col("ts") - F.col("fs"), F.col("tn") - F.col("fn")).alias("g"))
     joined = (
-        tagged.join(fold_means, "_fold", "left")
+        tagged.join(per_fold, "_fold", "left").crossJoin(F.broadcast(total))
         .join(per_level, col(column).eqNullSafe(F.col("level")), "left").drop("level")
         .join(per.select(F.col("level").alias("_lv"), F.col("_fold").alias("_f2"), F.col("n").alias("own_n"),
                          F.col("s").alias("own_s")),
               col(column).eqNullSafe(F.col("_lv")) & (F.col("_fold") == F.col("_f2")), "left")
     )
-    g = F.coalesce(F.col("g"), F.lit(None).cast("double"))
+    g = F.try_divide(F.col("ts") - F.coalesce(F.col("fs"), F.lit(0.0)),
+                     F.col("tn") - F.coalesce(F.col("fn"), F.lit(0)))
     n = F.coalesce(F.col("ln"), F.lit(0)) - F.coalesce(F.col("own_n"), F.lit(0))
     s = F.coalesce(F.col("ls"), F.lit(0.0)) - F.coalesce(F.col("own_s"), F.lit(0.0))
     return joined.select(*[col(k) for k in keep], ((s + smoothing * g) / (n + smoothing)).alias("encoding"))
