@@ -10,7 +10,7 @@ from readykit.jobs.common import (
     OBSERVATION_FEATURES, OBSERVATIONS_KEY, OBSERVATIONS_TARGET, PANEL_KEY, PANEL_TARGET, observations, panel,
 )
 from readykit.operators import encoders as enc
-from readykit.operators import linear, prep
+from readykit.operators import isolation, linear, prep
 
 
 def _fit_apply(spark: SparkSession, data_dir: str, fit) -> DataFrame:
@@ -112,3 +112,18 @@ def pca(spark: SparkSession, data_dir: str) -> DataFrame:
     medians = prep.fit_impute_median(df, features)
     fills = {f: medians.params[f]["fill"] for f in features}
     return linear.fit_pca(df, features, fills).frame(spark)
+
+
+def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of observations kept by an isolation forest (100 trees of
+    256 rows; rows scoring above 0.6 are dropped), with their score.  Missing
+    feature values take the feature's median."""
+    obs = observations(spark, data_dir)
+    medians = prep.fit_impute_median(obs, OBSERVATION_FEATURES)
+    fills = {f: (v["fill"] if v["fill"] is not None and abs(v["fill"]) != float("inf") else 0.0)
+             for f, v in medians.params.items()}
+    # infinite values are treated like gaps: the trees need finite split ranges
+    finite = obs.select(OBSERVATIONS_KEY, *[
+        F.when(F.abs(F.col(f).cast("double")) != float("inf"), F.col(f).cast("double")).alias(f)
+        for f in OBSERVATION_FEATURES])
+    return isolation.isolation_filter(finite, OBSERVATIONS_KEY, OBSERVATION_FEATURES, fills)
