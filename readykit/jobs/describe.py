@@ -16,6 +16,28 @@ from readykit.operators import distributions as dist
 from readykit.operators import normality as norm
 from readykit.operators.profile import TableProfile
 from readykit.plans import verdict as V
+from readykit.sources.tables import OBSERVATIONS_SCHEMA
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+CLASS_DISTRIBUTION_SQL = """
+WITH c AS (SELECT label::VARCHAR AS class_value, count(*)::BIGINT AS count
+           FROM observations WHERE label IS NOT NULL GROUP BY label),
+     p AS (SELECT class_value, count, round(100.0 * count / sum(count) OVER (), 1) AS pct FROM c)
+SELECT class_value, count, pct, (pct = min(pct) OVER () AND min(pct) OVER () < 20) AS is_rarest FROM p
+"""
+
+MISSING_PATTERNS_SQL = (
+    "SELECT pattern, n_missing_cols, count(*)::BIGINT AS count FROM (SELECT concat_ws(',', "
+    + ", ".join(
+        f"CASE WHEN {'(' + f.name + ' IS NULL OR isnan(' + f.name + '::VARCHAR::DOUBLE))' if f.dataType.typeName() in ('double', 'float') else f.name + ' IS NULL'} "
+        f"THEN '{f.name}' END" for f in OBSERVATIONS_SCHEMA.fields)
+    + ") AS pattern, ("
+    + " + ".join(
+        f"({'(' + f.name + ' IS NULL OR isnan(' + f.name + '::VARCHAR::DOUBLE))' if f.dataType.typeName() in ('double', 'float') else f.name + ' IS NULL'})::INT"
+        for f in OBSERVATIONS_SCHEMA.fields)
+    + ")::INT AS n_missing_cols FROM observations) GROUP BY pattern, n_missing_cols"
+)
 
 
 def _numeric_columns(p: TableProfile) -> list[str]:

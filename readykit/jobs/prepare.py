@@ -13,6 +13,31 @@ from readykit.operators import encoders as enc
 from readykit.operators import isolation, linear, prep
 
 
+# Reference SQL (DuckDB, tables as views under their names).
+CLASS_WEIGHT_SQL = """
+WITH c AS (SELECT label, count(*) AS cnt FROM observations WHERE label IS NOT NULL GROUP BY label),
+     t AS (SELECT sum(cnt) AS n, count(*) AS k FROM c)
+SELECT o.obs_id, o.label, CASE WHEN o.label IS NULL THEN NULL ELSE t.n / (t.k * c.cnt) END AS weight
+FROM observations o LEFT JOIN c ON o.label = c.label CROSS JOIN t
+"""
+
+DROP_MISSING_SQL = (
+    "SELECT * FROM observations WHERE "
+    + " AND ".join(
+        f"NOT ({f} IS NULL OR isnan({f}::VARCHAR::DOUBLE))" if f in ("age", "income", "score", "ratio", "feature_x", "feature_y")
+        else f"{f} IS NOT NULL"
+        for f in ["age", "income", "score", "tenure_months", "visits", "ratio", "feature_x", "feature_y"])
+)
+
+ENCODE_ORDINAL_SQL = """
+SELECT o.obs_id, o.segment, (l.idx - 1)::INT AS segment_index
+FROM observations o
+LEFT JOIN (SELECT segment AS level, dense_rank() OVER (ORDER BY segment) AS idx
+           FROM (SELECT DISTINCT segment FROM observations WHERE segment IS NOT NULL)) l
+  ON o.segment = l.level
+"""
+
+
 def _fit_apply(spark: SparkSession, data_dir: str, fit) -> DataFrame:
     df = observations(spark, data_dir)
     fitted = fit(df, OBSERVATION_FEATURES)

@@ -14,6 +14,57 @@ from readykit.jobs.common import (
 )
 from readykit.operators import profile as prof
 from readykit.operators.profile import TableProfile
+from readykit.sources.tables import OBSERVATIONS_SCHEMA
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs whose
+# result SQL can state.  NaN counts as missing in the float and double columns.
+_COLUMNS = [(f.name, f.dataType.typeName() in ("double", "float")) for f in OBSERVATIONS_SCHEMA.fields]
+
+
+def _missing(name: str, floating: bool) -> str:
+    # The text round trip keeps DuckDB from deciding isnan() from Parquet
+    # min/max statistics, which leave NaN out.
+    return f"({name} IS NULL OR isnan({name}::VARCHAR::DOUBLE))" if floating else f"({name} IS NULL)"
+
+
+def _present(name: str, floating: bool) -> str:
+    return f"CASE WHEN NOT {_missing(name, floating)} THEN {name} END"
+
+
+TABLE_OVERVIEW_SQL = (
+    "SELECT n_rows, 20 AS n_cols, n_missing_cells, "
+    "CASE WHEN n_rows > 0 THEN round(100.0 * n_missing_cells / (n_rows * 20), 2) END AS pct_missing_cells "
+    "FROM (SELECT count(*)::BIGINT AS n_rows, ("
+    + " + ".join(f"count(*) FILTER (WHERE {_missing(n, fl)})" for n, fl in _COLUMNS)
+    + ")::BIGINT AS n_missing_cells FROM observations)"
+)
+
+DUPLICATE_COUNT_SQL = (
+    "SELECT ((SELECT count(*) FROM observations) - "
+    "(SELECT count(*) FROM (SELECT DISTINCT * FROM observations)))::BIGINT AS duplicate_rows"
+)
+
+COLUMN_MISSING_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, count(*) FILTER (WHERE {_missing(n, fl)})::BIGINT AS n_missing, "
+    f"round(100.0 * count(*) FILTER (WHERE {_missing(n, fl)}) / count(*), 2) AS pct_missing FROM observations"
+    for n, fl in _COLUMNS
+)
+
+COLUMN_DISTINCT_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, count(DISTINCT {_present(n, fl)})::BIGINT AS n_unique FROM observations"
+    for n, fl in _COLUMNS
+)
+
+_NUMERIC = [(f.name, f.dataType.typeName() in ("double", "float")) for f in OBSERVATIONS_SCHEMA.fields
+            if f.dataType.typeName() in ("double", "float", "integer", "long")]
+
+MEDIAN_QUARTILES_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, count({_present(n, fl)})::BIGINT AS n, "
+    f"quantile_cont({_present(n, fl)}::DOUBLE, 0.25) AS q1, "
+    f"round(quantile_cont({_present(n, fl)}::DOUBLE, 0.5), 4) AS median, "
+    f"quantile_cont({_present(n, fl)}::DOUBLE, 0.75) AS q3 FROM observations"
+    for n, fl in _NUMERIC
+)
 
 
 def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,56 @@ from readykit.sources.tables import read_table
 
 DEFAULT_RUN_ID = "20260630_000000"
 
+# Reference SQL (DuckDB, tables as views under their names).
+_FLAGS = ("has_missing_data, has_high_cardinality, has_skewed_features, has_outliers, "
+          "has_class_imbalance, has_multicollinearity")
+_N_ISSUES = ("(has_missing_data::INT + has_high_cardinality::INT + has_skewed_features::INT + has_outliers::INT"
+             " + has_class_imbalance::INT + has_multicollinearity::INT)")
+
+REPORT_READ_SQL = f"""
+SELECT report_id, dataset_name, run_id, created_at, target_column, n_rows, n_cols, pct_missing_cells,
+       duplicate_rows, {_FLAGS}, target_type, coalesce(len(columns), 0)::INT AS n_profiles
+FROM (SELECT DISTINCT ON (report_id) * FROM saved_reports)
+"""
+
+_APPROACH = f"CASE WHEN {_N_ISSUES} = 0 THEN 'A' WHEN {_N_ISSUES} <= 2 THEN 'B' ELSE 'C' END"
+
+
+def _rule_plan_sql(approach: str) -> str:
+    return f"""CASE WHEN has_missing_data THEN (CASE WHEN n_rows > 500 THEN 'knn' ELSE 'median' END) ELSE 'none' END
+         AS handle_missing,
+       CASE WHEN has_outliers THEN (CASE WHEN {approach} = 'B' THEN 'winsorize' ELSE 'isolation_forest' END)
+            ELSE 'none' END AS handle_outliers,
+       CASE WHEN has_skewed_features THEN 'yeo_johnson' ELSE 'none' END AS handle_skewness,
+       CASE WHEN has_class_imbalance THEN (CASE WHEN n_rows > 200 THEN 'smote' ELSE 'class_weight' END)
+            ELSE 'none' END AS handle_imbalance,
+       CASE WHEN has_multicollinearity THEN 'drop_vif' ELSE 'none' END AS handle_multicollinearity,
+       CASE WHEN has_outliers THEN 'robust' ELSE 'standard' END AS scaling,
+       'onehot' AS encoding"""
+
+
+REPLAN_SAVED_REPORTS_SQL = f"""
+SELECT report_id, dataset_name, {_N_ISSUES}::INT AS n_issues,
+       greatest(0, 100 - 15 * has_missing_data::INT - 15 * has_class_imbalance::INT - 10 * has_outliers::INT
+                - 10 * has_skewed_features::INT - 10 * has_high_cardinality::INT
+                - 10 * has_multicollinearity::INT - CASE WHEN duplicate_rows > 0 THEN 5 ELSE 0 END)::DOUBLE
+         AS data_quality_score,
+       {_APPROACH} AS recommended_approach,
+       {_rule_plan_sql(_APPROACH)}
+FROM (SELECT DISTINCT ON (report_id) * FROM saved_reports)
+"""
+
+LATEST_REPORTS_SQL = f"""
+SELECT dataset_name, count(DISTINCT report_id)::BIGINT AS n_runs, min(created_at) AS first_created,
+       max(created_at) AS last_created,
+       arg_max(report_id, (created_at, report_id)) AS latest_report_id,
+       arg_max(run_id, (created_at, report_id)) AS latest_run_id,
+       arg_max(n_rows, (created_at, report_id)) AS latest_n_rows,
+       arg_max({_N_ISSUES}, (created_at, report_id))::INT AS latest_flag_count
+FROM (SELECT DISTINCT ON (report_id) * FROM saved_reports)
+GROUP BY dataset_name
+"""
+
 
 def report_write(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
                  report_dir: str | None = None) -> DataFrame:
