@@ -10,7 +10,7 @@ from readykit.jobs.common import (
     OBSERVATION_FEATURES, OBSERVATIONS_KEY, OBSERVATIONS_TARGET, PANEL_KEY, PANEL_TARGET, observations, panel,
 )
 from readykit.operators import encoders as enc
-from readykit.operators import isolation, linear, prep
+from readykit.operators import isolation, linear, neighbors, prep
 
 
 # Reference SQL (DuckDB, tables as views under their names).
@@ -152,3 +152,14 @@ def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.abs(F.col(f).cast("double")) != float("inf"), F.col(f).cast("double")).alias(f)
         for f in OBSERVATION_FEATURES])
     return isolation.isolation_filter(finite, OBSERVATIONS_KEY, OBSERVATION_FEATURES, fills)
+
+
+SMOTE_FEATURES = [f"assay_{i:02d}" for i in range(1, 21)]
+
+
+def smote(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Lab rows with synthetic rows added until every grade has as many rows as
+    the largest; gaps in the assays are filled with each assay's median first."""
+    df = panel(spark, data_dir)
+    filled = prep.fit_impute_median(df, SMOTE_FEATURES).transform(df, keep=[PANEL_KEY, PANEL_TARGET])
+    return neighbors.smote(filled, PANEL_KEY, PANEL_TARGET, SMOTE_FEATURES, seed=seed)
