@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readykit.functions.columns import col
 from readykit.jobs.common import (
     OBSERVATION_FEATURES, OBSERVATIONS_KEY, OBSERVATIONS_TARGET, PANEL_KEY, PANEL_TARGET, observations, panel,
 )
@@ -163,3 +164,20 @@ def smote(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     df = panel(spark, data_dir)
     filled = prep.fit_impute_median(df, SMOTE_FEATURES).transform(df, keep=[PANEL_KEY, PANEL_TARGET])
     return neighbors.smote(filled, PANEL_KEY, PANEL_TARGET, SMOTE_FEATURES, seed=seed)
+
+
+def apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table prepared by its own rule plan: the verdict's seven
+    slots fitted on the table and applied in order (missing, outliers,
+    skewness, multicollinearity, scaling, imbalance, encoding of city)."""
+    from readykit.jobs.common import observations_profile
+    from readykit.plans import apply as plan_apply
+    from readykit.plans import verdict as V
+    from readykit.sources.tables import PLAN_SLOTS
+
+    p = observations_profile(spark, data_dir, OBSERVATIONS_TARGET)
+    row = V.assess(p, "observations").select(*PLAN_SLOTS).first().asDict()
+    prepared, _fitted = plan_apply.fit_plan(
+        observations(spark, data_dir), row, OBSERVATIONS_KEY, OBSERVATIONS_TARGET, OBSERVATION_FEATURES, ["city"])
+    rest = [col(c) for c in prepared.columns if c not in (OBSERVATIONS_KEY, OBSERVATIONS_TARGET)]
+    return prepared.select(OBSERVATIONS_KEY, OBSERVATIONS_TARGET, *rest)

@@ -34,11 +34,23 @@ class OneHotLevels:
         ).otherwise(F.lit(f"{self.column}={OTHER_LEVEL}"))
         return df.select(*[col(k) for k in keep], c, name.alias("indicator"))
 
+    def column_names(self) -> list[str]:
+        """'column=level' per kept level; a level whose name differs from an
+        earlier one only in case gets '#n' appended (Spark names ignore case)."""
+        names, seen = [], {}
+        for level in self.levels:
+            name = f"{self.column}={level}"
+            n = seen.get(name.lower(), 0)
+            seen[name.lower()] = n + 1
+            names.append(name if n == 0 else f"{name}#{n + 1}")
+        return names
+
     def wide(self, df: DataFrame, keep=()) -> DataFrame:
         """Wide form: one 0/1 column per kept level and one for the rest."""
         c = col(self.column)
         known = c.isin(*self.levels) if self.levels else F.lit(False)
-        cols = [F.when(c == F.lit(level), 1).otherwise(0).alias(f"{self.column}={level}") for level in self.levels]
+        cols = [F.when(c == F.lit(level), 1).otherwise(0).alias(name)
+                for level, name in zip(self.levels, self.column_names())]
         cols.append(F.when(c.isNotNull() & ~known, 1).otherwise(0).alias(f"{self.column}={OTHER_LEVEL}"))
         return df.select(*[col(k) for k in keep], *cols)
 

@@ -68,11 +68,14 @@ def drop_vif(df: DataFrame, features: Sequence[str], limit: float = VIF_LIMIT) -
     features = list(features)
     complete = df.select(*[col(c).cast("double").alias(c) for c in features]).where(_no_nan(features)).dropna()
     r, constant = correlation_matrix(complete, features)
-    active = [i for i in range(len(features)) if not constant[i]]
+    # a feature whose correlations are undefined (an infinite value) takes no part, like a constant one
+    p = len(features)
+    undefined = np.array([p > 1 and bool(np.isnan(np.delete(r[i], i)).all()) for i in range(p)])
+    active = [i for i in range(len(features)) if not constant[i] and not undefined[i]]
     dropped: dict[int, tuple[int, float]] = {}
     round_no = 0
     while len(active) >= 2:
-        sub = r[np.ix_(active, active)]
+        sub = np.nan_to_num(r[np.ix_(active, active)])
         vif = variance_inflation(sub)
         worst = max(vif)
         if not worst > limit:
