@@ -124,7 +124,8 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.when(~F.isnan(col(c).cast("double")), col(c).cast("double")).alias(n)
         for c, n in zip(columns, names)
     ])
-    parts = values.mapInPandas(_partition_moments(names), _MOMENT_SCHEMA)
+    # one small row per partition and pair; cached so the NumPy fold runs once for both merge passes
+    parts = values.mapInPandas(_partition_moments(names), _MOMENT_SCHEMA).cache()
     totals = parts.groupBy("a", "b").agg(
         F.sum("n").alias("N"),
         F.try_divide(F.sum(F.col("n") * F.col("mean_a")), F.sum("n")).alias("MA"),

@@ -61,9 +61,16 @@ class TableProfile:
         self.df = df if normalized else normalize_missing(df)
         self.target = target
         self.materialize = materialize
+        self._memo: dict[str, DataFrame] = {}
         self.infos: list[ColumnInfo] = column_infos(self.df)
         self.spark = df.sparkSession
 
+    def memo(self, name: str, build) -> DataFrame:
+        """A small result built once per profile and cached (verdict pieces reuse it)."""
+        if name not in self._memo:
+            self._memo[name] = build().cache()
+        return self._memo[name]
+
     # ------------------------------------------------------------------ shapes
     @cached_property
     def meta(self) -> DataFrame:
@@ -116,7 +123,7 @@ class TableProfile:
     def facts(self) -> DataFrame:
         """Per column: counts, distinct values, range, moments and string lengths."""
         facts = facts_from_freq(self.freq, self.meta, ["column_name"])
-        return cut_lineage(facts) if self.materialize else facts
+        return facts.cache() if self.materialize else facts
 
     # ------------------------------------------------------------------ types
     @cached_property

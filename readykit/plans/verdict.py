@@ -110,8 +110,8 @@ def quality_flags(p: TableProfile, thresholds: Thresholds = DEFAULTS) -> DataFra
     )
     outliers = p.fences.agg(
         F.coalesce(F.bool_or(F.col("outlier_count") > 0), F.lit(False)).alias("has_outliers"))
-    collinear = multicollinearity(p.df, correlation_columns(p), thresholds.correlation).select(
-        "has_multicollinearity")
+    collinear = p.memo(f"collinear-{thresholds.correlation}", lambda: multicollinearity(
+        p.df, correlation_columns(p), thresholds.correlation).select("has_multicollinearity"))
     imbalance = _imbalance_flag(p, thresholds)
     return (
         overview.select((F.coalesce(F.col("pct_missing_cells"), F.lit(0.0)) > thresholds.missing_pct)
@@ -230,12 +230,12 @@ def chosen_approach(requested: Column, n_issues: Column) -> Column:
 # ---------------------------------------------------------------- operators
 def quality_summary(p: TableProfile, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """One row: table totals, duplicates, flags and target type."""
-    return (
+    return p.memo(f"summary-{thresholds}", lambda: (
         prof.table_overview(p)
-        .crossJoin(prof.duplicate_count(p.raw))
+        .crossJoin(p.memo("duplicates", lambda: prof.duplicate_count(p.raw)))
         .crossJoin(quality_flags(p, thresholds))
         .crossJoin(target_type(p, thresholds))
-    )
+    ))
 
 
 def quality_score(p: TableProfile, thresholds: Thresholds = DEFAULTS) -> DataFrame:

@@ -54,6 +54,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it with a
-    short lineage, so that a lost executor does not recompute a long plan."""
+    short lineage, so that a lost executor does not recompute a long plan.
+
+    The frame is persisted while it is written, so the plan runs once (a
+    reliable checkpoint otherwise computes its input a second time).
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
