@@ -181,3 +181,12 @@ def apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         observations(spark, data_dir), row, OBSERVATIONS_KEY, OBSERVATIONS_TARGET, OBSERVATION_FEATURES, ["city"])
     rest = [col(c) for c in prepared.columns if c not in (OBSERVATIONS_KEY, OBSERVATIONS_TARGET)]
     return prepared.select(OBSERVATIONS_KEY, OBSERVATIONS_TARGET, *rest)
+
+
+KNN_FEATURES = ["age", "income", "score", "tenure_months", "visits", "feature_x", "feature_y"]
+
+
+def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in seven features of observations filled with the mean of the five
+    nearest donor rows (standardised features both rows have)."""
+    return neighbors.impute_knn(observations(spark, data_dir), KNN_FEATURES, keep=[OBSERVATIONS_KEY])

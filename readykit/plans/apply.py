@@ -115,7 +115,8 @@ def fit_plan(train: DataFrame, plan: Mapping[str, str], key: str, target: str |
     if missing == "drop":
         df = prep.drop_missing(df, features)
     elif missing == "knn":
-        raise NotImplementedError("knn imputation is not available; choose median, mean or drop")
+        others = [c for c in df.columns if c not in features]
+        df = neighbors.impute_knn(df, features, keep=others).select(*df.columns)
     elif missing in _FIT:
         step = _FIT[missing](df, features)
         fitted.steps.append(("columns", step))
