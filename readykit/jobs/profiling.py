@@ -136,6 +136,14 @@ def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.select_by_type(observations_profile(spark, data_dir))
 
 
+def approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.approx_distinct(TableProfile(observations(spark, data_dir), materialize=False))
+
+
+def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.approx_quartiles(TableProfile(observations(spark, data_dir), materialize=False))
+
+
 def target_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task type of both candidate targets: the class label and the later spend."""
     p = TableProfile(observations(spark, data_dir))

@@ -506,6 +506,31 @@ def target_type_of(p: TableProfile, target: str) -> DataFrame:
     )
 
 
+def approx_distinct(p: TableProfile, relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct non-missing values per column (HyperLogLog++).
+
+    Reads the long reshape directly: sketches merge across tasks, so no
+    value is shuffled, unlike the exact count.
+    """
+    counts = p.long.groupBy("column_name").agg(
+        F.approx_count_distinct("s", relative_error).alias("n_unique_approx"))
+    return p.meta.join(counts, "column_name", "left").orderBy("position").select(
+        "column_name", F.coalesce(F.col("n_unique_approx"), F.lit(0)).cast("long").alias("n_unique_approx"))
+
+
+def approx_quartiles(p: TableProfile, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles of every numeric column (Greenwald-Khanna sketches):
+    rank error at most n/accuracy; the count n is exact."""
+    values = numeric_values(p)
+    agg = values.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy).alias("_q"))
+    nums = p.meta.where(F.col("kind").isin(*NUMERIC_KINDS)).select("column_name", "position")
+    return nums.join(agg, "column_name", "left").orderBy("position").select(
+        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+
+
 def size_estimate(p: TableProfile) -> DataFrame:
     """Logical payload size in MiB: bytes of text and nested values plus fixed
     widths of numbers, booleans and times, summed over all cells."""
