@@ -256,7 +256,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str], key_free: bool = True
     )
     pairs = []
     for i, a in enumerate(columns):
-        for b in columns[i:]:
+        for b in columns[i + 1:]:
             pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                   col(a).alias("xa"), col(b).alias("xb")))
     long = clean.select("_row", F.inline(F.array(*pairs))).where(
@@ -278,10 +278,15 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str], key_free: bool = True
         *keys, "n_pairs",
         F.when((F.col("n_pairs") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0),
                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
-    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n_pairs", "r")
+    lower = upper.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n_pairs", "r")
+    # a column against itself: rank correlation 1 unless it has fewer than 2 values or one value only
+    diag = clean.agg(*[F.struct(F.count(col(c)).alias("n"), (F.min(col(c)) < F.max(col(c))).alias("v"))
+                       .alias(c) for c in columns]).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("col_a"), F.lit(c).alias("col_b"), F.col(f"`{c}`.n").alias("n_pairs"),
+                 F.when((F.col(f"`{c}`.n") >= 2) & F.col(f"`{c}`.v"), F.lit(1.0)).alias("r"))
+        for c in columns])))
     grid = _pair_grid(spark, columns)
-    both = upper.unionByName(lower)
+    both = upper.unionByName(lower).unionByName(diag)
     return grid.join(both, keys, "left").select(
         *keys, F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
         round_half_up(F.col("r"), 3).alias("r"))
