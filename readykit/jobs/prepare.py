@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from readykit.functions.columns import col
 from readykit.jobs.common import (
-    OBSERVATION_FEATURES, OBSERVATIONS_KEY, OBSERVATIONS_TARGET, PANEL_KEY, PANEL_TARGET, observations, panel,
+    OBSERVATION_FEATURES, OBSERVATIONS_KEY, OBSERVATIONS_TARGET, PANEL_KEY, PANEL_TARGET, observations,
+    observations_profile, panel,
 )
 from readykit.operators import encoders as enc
 from readykit.operators import isolation, linear, neighbors, prep
+from readykit.plans import apply as plan_apply
+from readykit.plans import verdict as V
+from readykit.sources.tables import PLAN_SLOTS
 
 
 # Reference SQL (DuckDB, tables as views under their names).
@@ -170,11 +174,6 @@ def apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table prepared by its own rule plan: the verdict's seven
     slots fitted on the table and applied in order (missing, outliers,
     skewness, multicollinearity, scaling, imbalance, encoding of city)."""
-    from readykit.jobs.common import observations_profile
-    from readykit.plans import apply as plan_apply
-    from readykit.plans import verdict as V
-    from readykit.sources.tables import PLAN_SLOTS
-
     p = observations_profile(spark, data_dir, OBSERVATIONS_TARGET)
     row = V.assess(p, "observations").select(*PLAN_SLOTS).first().asDict()
     prepared, _fitted = plan_apply.fit_plan(

@@ -4,6 +4,7 @@ the same verdict for a set of shared tables in one run."""
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,14 +78,27 @@ WAREHOUSE_TABLES = [
 
 
 def assess_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict of several shared tables, each with its own optional target, in one job."""
-    parts = []
-    for name, target in WAREHOUSE_TABLES:
+    """The verdict of several shared tables, each with its own optional target, in one run.
+
+    Each table's profile is independent, so the profiles are built from a few
+    driver threads at once and Spark schedules their jobs side by side.
+    """
+    def one(item):
+        name, target = item
         p = TableProfile(read_table(spark, data_dir, name), target or None)
-        parts.append(V.assess(p, name).select(
+        return V.assess(p, name).select(
             F.lit(name).alias("table_name"), F.lit(target).alias("target_column"), "n_rows",
-            *FLAG_COLUMNS, "data_quality_score", "recommended_approach"))
+            *FLAG_COLUMNS, "data_quality_score", "recommended_approach").cache()
+
+    with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
+        parts = list(pool.map(lambda item: _materialised(one(item)), WAREHOUSE_TABLES))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    """Run a small cached result now (from the calling thread) and return it."""
+    df.count()
+    return df

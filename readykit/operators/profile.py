@@ -362,10 +362,6 @@ def fences_of(columns: DataFrame, quartiles: DataFrame, numeric_freq: DataFrame,
     )
 
 
-def profile_of(df: DataFrame, target: str | None = None) -> TableProfile:
-    return TableProfile(df, target)
-
-
 # ---------------------------------------------------------------------------
 # Operators: each takes a DataFrame and returns a small result DataFrame.
 # ---------------------------------------------------------------------------
