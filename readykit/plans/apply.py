@@ -88,11 +88,11 @@ def _apply_step(df: DataFrame, kind: str, fitted, features: Sequence[str]) -> Da
 
 
 def _filled(df: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[str, float]]:
-    """Features with gaps and infinities replaced by the fitted medians (0 when a feature has none)."""
+    """Features with gaps, NaN and infinities replaced by the fitted medians (0 when a feature has none)."""
     finite = df
     for f in features:
         x = col(f).cast("double")
-        finite = finite.withColumn(f, F.when(F.abs(x) != float("inf"), x))
+        finite = finite.withColumn(f, F.when(~F.isnan(x) & (F.abs(x) != float("inf")), x))
     medians = prep.fit_impute_median(finite, features)
     fills = {f: (v["fill"] if v["fill"] is not None else 0.0) for f, v in medians.params.items()}
     return finite.fillna(fills), fills
