@@ -93,9 +93,17 @@ def value_text(info: ColumnInfo) -> Column:
         return (c.cast("double") + F.lit(0.0)).cast("string")
     if info.kind == NESTED:
         return F.to_json(c)
+    if info.dtype == "timestamp":
+        # rendered as UTC wall-clock time whatever the session time zone is
+        return F.to_utc_timestamp(c, F.current_timezone()).cast("string")
     return c.cast("string")
 
 
+def timestamp_from_text(text: Column) -> Column:
+    """Inverse of ``value_text`` for timestamp columns."""
+    return F.from_utc_timestamp(text.cast("timestamp"), F.current_timezone())
+
+
 def round_half_up(c: Column, places: int) -> Column:
     """Round to ``places`` decimals, half away from zero; infinities pass through."""
     return F.round(c, places)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readykit.functions.columns import (
-    DATETIME, FLOATING, INTEGRAL, STRING, col, numeric_value, round_half_up, value_text,
+    DATETIME, FLOATING, INTEGRAL, STRING, col, numeric_value, round_half_up, timestamp_from_text, value_text,
 )
 from readykit.operators.correlation import pearson_long, spearman_matrix
 from readykit.operators.profile import SEMANTIC_NUMERIC, TableProfile, column_missing
@@ -28,8 +28,8 @@ def describe_extended(p: TableProfile) -> DataFrame:
     x = F.col("x")
     inf = float("inf")
     datetimes = [i.name for i in p.infos if i.kind == DATETIME]
-    ts = (F.when(F.col("column_name").isin(*datetimes), F.col("s")) if datetimes
-          else F.lit(None).cast("string")).cast("timestamp")
+    ts = timestamp_from_text(F.when(F.col("column_name").isin(*datetimes), F.col("s")) if datetimes
+                             else F.lit(None).cast("string"))
     per_col = f.groupBy("column_name").agg(
         F.sum(F.when(x == 0, F.col("c")).otherwise(0)).alias("_zeros"),
         F.sum(F.when(x < 0, F.col("c")).otherwise(0)).alias("_neg"),

@@ -99,7 +99,7 @@ def daily_missing_trend(spark: SparkSession, source: str, schema: T.StructType,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
-            F.to_date(F.col("w.start")).alias("day"), "column_name",
+            F.to_date(F.to_utc_timestamp(F.col("w.start"), F.current_timezone())).alias("day"), "column_name",
             F.col("n_rows").cast("long").alias("n_rows"), F.col("n_missing").cast("long").alias("n_missing"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(output))
