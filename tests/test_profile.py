@@ -171,3 +171,24 @@ def test_empty_table(spark):
     overview = prof.table_overview(p).first()
     assert overview["n_rows"] == 0 and overview["pct_missing_cells"] is None
     assert {r["column_name"]: r["pct_missing"] for r in prof.column_missing(p).collect()} == {"a": None, "b": None}
+
+
+def test_approximate_distinct_and_quartiles_stay_within_bounds(spark):
+    rng = np.random.default_rng(17)
+    n = 20000
+    v = rng.normal(size=n)
+    k = rng.integers(0, 3000, size=n)
+    rows = [(float(a), int(b), None if i % 50 == 0 else f"s{b % 700}") for i, (a, b) in enumerate(zip(v, k))]
+    rows.append((float("nan"), None, None))
+    df = spark.createDataFrame(rows, "v double, k bigint, s string")
+    p = TableProfile(df, materialize=False)
+    exact = {r["column_name"]: r["n_unique"] for r in prof.column_distinct(p).collect()}
+    approx = {r["column_name"]: r["n_unique_approx"] for r in prof.approx_distinct(p).collect()}
+    for name, count in exact.items():
+        assert abs(approx[name] - count) <= 0.05 * count
+    quart = {r["column_name"]: r for r in prof.approx_quartiles(p).collect()}
+    sorted_v = np.sort(v)
+    assert quart["v"]["n"] == n
+    for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        rank = np.searchsorted(sorted_v, quart["v"][name], side="right")
+        assert abs(rank - q * n) <= 0.01 * n
