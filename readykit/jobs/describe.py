@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readykit.functions.columns import FLOATING, INTEGRAL
 from readykit.jobs.common import (
-    OBSERVATIONS_KEY, OBSERVATIONS_REGRESSION_TARGET, OBSERVATIONS_TARGET, PANEL_KEY, observations_profile,
-    panel, panel_profile,
+    OBSERVATIONS_KEY, OBSERVATIONS_REGRESSION_TARGET, OBSERVATIONS_TARGET, PANEL_KEY, observations,
+    observations_profile, panel, panel_profile,
 )
 from readykit.operators import correlation as corr
 from readykit.operators import deep
@@ -71,7 +71,7 @@ def missing_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = observations_profile(spark, data_dir)
+    p = TableProfile(observations(spark, data_dir).select(OBSERVATIONS_TARGET), OBSERVATIONS_TARGET)
     return dist.class_distribution(p, OBSERVATIONS_TARGET)
 
 

@@ -146,6 +146,6 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task type of both candidate targets: the class label and the later spend."""
-    p = TableProfile(observations(spark, data_dir))
+    p = TableProfile(observations(spark, data_dir).select(OBSERVATIONS_TARGET, OBSERVATIONS_REGRESSION_TARGET))
     return prof.target_type_of(p, OBSERVATIONS_TARGET).unionByName(
         prof.target_type_of(p, OBSERVATIONS_REGRESSION_TARGET))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readykit.jobs.common import (
-    OBSERVATIONS, OBSERVATIONS_TARGET, PANEL, PANEL_TARGET, observations_profile, panel_profile,
+    OBSERVATIONS, OBSERVATIONS_TARGET, PANEL, PANEL_TARGET, observations_profile,
 )
 from readykit.operators.profile import TableProfile
 from readykit.plans import verdict as V
@@ -47,10 +47,9 @@ def validate_plan(spark: SparkSession, data_dir: str, approach: str | None = Non
 def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imbalance of the class label of observations and of the grade of panel_readings."""
     rows = []
-    for name, p, target in (
-        (OBSERVATIONS, observations_profile(spark, data_dir), OBSERVATIONS_TARGET),
-        (PANEL, panel_profile(spark, data_dir), PANEL_TARGET),
-    ):
+    for name, target in ((OBSERVATIONS, OBSERVATIONS_TARGET), (PANEL, PANEL_TARGET)):
+        # only the target column is reshaped and counted
+        p = TableProfile(read_table(spark, data_dir, name).select(target), target)
         rows.append(V.class_imbalance(p, target).select(
             F.lit(name).alias("table_name"), F.lit(target).alias("target_column"),
             "n_classes", "rarest_share", "has_class_imbalance"))
