@@ -62,6 +62,11 @@ def test_log_sqrt_and_scalers(spark, table):
 
 
 def _brute_lambda(x, kind):
+    with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
+        return _brute_lambda_inner(x, kind)
+
+
+def _brute_lambda_inner(x, kind):
     best = None
     for lam in [round(-2 + 0.1 * i, 1) for i in range(41)]:
         if kind == "boxcox":
