@@ -1,0 +1 @@
+"""Column classification, NaN handling and closed-form statistics used by every operator."""

@@ -1,0 +1 @@
+"""Profiling, correlation, normality, distribution, neighbour and preparation operators on DataFrames."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep running profiles of arriving files."""
