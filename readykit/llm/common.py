@@ -32,17 +32,17 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
 
 
-def worker_object(name: str, make: Callable[[], object]) -> object:
-    """One object per Python worker process.
+def worker_object(name: str, make: Callable[[], object], version: object = None) -> object:
+    """One object per Python worker process, made anew when its version changes.
 
     Functions reach workers by value, so their module-level state starts afresh
     in every task; what is kept here lives as long as the worker.  It only saves
     time: results never depend on it.
     """
     holder = sys.modules.setdefault("readykit_worker_objects", types.ModuleType("readykit_worker_objects"))
-    if not hasattr(holder, name):
-        setattr(holder, name, make())
-    return getattr(holder, name)
+    if name not in vars(holder) or vars(holder)[name][0] != version:
+        vars(holder)[name] = (version, make())
+    return vars(holder)[name][1]
 
 
 def text_batches(frames: Iterator[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:

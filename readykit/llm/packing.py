@@ -137,7 +137,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 4096, end_id: i
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def encode(frames: Iterator[pd.DataFrame], edges: np.ndarray) -> Iterator[pd.DataFrame]:
-        encoder = worker_object(f"token_encoder:{vocabulary}", lambda: TokenEncoder(vocabulary))
+        encoder = worker_object("token_encoder", lambda: TokenEncoder(vocabulary), vocabulary)
         end = np.array([end_id], dtype=encoder.kind).tobytes()
         for frame in text_batches(frames):
             packed = [i + end for i in encoder.encode(frame["text"].tolist())]
@@ -151,7 +151,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 4096, end_id: i
     places = sample.mapInPandas(lambda frames: encode(frames, np.zeros(0)), schema)
     shares = [k / parts for k in range(1, parts)]
     edges = np.unique(places.approxQuantile("place", shares, 1 / (4 * parts))) if shares else np.zeros(0)
-    kind = worker_object(f"token_encoder:{vocabulary}", lambda: TokenEncoder(vocabulary)).kind
+    kind = worker_object("token_encoder", lambda: TokenEncoder(vocabulary), vocabulary).kind
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = 0

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readykit.llm.common import in_fold, read_table
+from readykit.llm.language import identify_languages
 from readykit.llm.mixing import mix_sources
 from readykit.llm.packing import pack_documents
+from readykit.llm.pages import extract_main_text
 from readykit.llm.quality import BASE_COLUMNS, apply_quality_rules
 from readykit.llm.simhash import near_duplicates
 from readykit.llm.tokens import count_tokens
@@ -29,6 +31,19 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *BASE_COLUMNS, "base_failed", "kept", "probability")
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones; the rest are held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = in_fold("doc_id", 3, 1)
+    found = identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_documents(read_table(spark, folder, "documents"), vocabulary_path())

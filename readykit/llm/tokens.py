@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from readykit.llm.common import text_batches, words_of, worker_object
 
 #: Words remembered by a worker before it starts afresh.
-MAX_WORDS = 1_500_000
+MAX_WORDS = 1_000_000
 
 
 def byte_alphabet() -> list[str]:
@@ -104,7 +104,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = worker_object(f"merge_counter:{vocabulary}", lambda: MergeCounter(vocabulary))
+        counter = worker_object("merge_counter", lambda: MergeCounter(vocabulary), vocabulary)
         for frame in text_batches(frames):
             tokens = pd.Series([counter.text_tokens(t) for t in frame["text"]], dtype="int64")
             sizes = pd.Series([len(t.encode()) if t else 0 for t in frame["text"]], dtype="int64")
