@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from readykit.llm.common import in_fold, read_table
 from readykit.llm.language import identify_languages
 from readykit.llm.mixing import mix_sources
+from readykit.llm.nearest import nearest_vectors
 from readykit.llm.packing import pack_documents
 from readykit.llm.pages import extract_main_text
 from readykit.llm.quality import BASE_COLUMNS, apply_quality_rules
@@ -44,6 +45,12 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(read_table(spark, folder, "pages"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every embedding whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_documents(read_table(spark, folder, "documents"), vocabulary_path())
