@@ -15,6 +15,7 @@ from readykit.llm.nearest import nearest_vectors
 from readykit.llm.packing import pack_documents
 from readykit.llm.pages import extract_main_text
 from readykit.llm.quality import BASE_COLUMNS, apply_quality_rules
+from readykit.llm.scoring import score_texts
 from readykit.llm.simhash import near_duplicates
 from readykit.llm.tokens import count_tokens
 
@@ -51,6 +52,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every text is to a model of six sevenths of them; the rest are held out."""
+    held_out = in_fold("doc_id", 7, 2)
+    scored = score_texts(read_table(spark, folder, "documents").withColumn("learn", ~held_out))
+    return scored.withColumn("held_out", ~F.col("learn")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_documents(read_table(spark, folder, "documents"), vocabulary_path())
