@@ -14,6 +14,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -56,12 +57,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it with a
     short lineage, so that a lost executor does not recompute a long plan.
 
-    The frame is persisted while it is written, so the plan runs once (a
-    reliable checkpoint otherwise computes its input a second time).
+    The plan runs once.  With ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    on, as in `local_session`, Spark removes the files once nothing refers to them.
     """
     checkpoint_dir(df.sparkSession)
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)
