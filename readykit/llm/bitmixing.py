@@ -79,20 +79,22 @@ class BitMixer:
             yield slice(at, to), owner, np.arange(len(owner)) + np.repeat(shift, part)
             at = to
 
-    def add(self, symbols: np.ndarray, contexts: list[np.ndarray]) -> None:
-        """Count the decisions of the symbols in every context."""
+    def add(self, which: int, symbols: np.ndarray, context: np.ndarray, times: np.ndarray) -> None:
+        """Count the decisions of the symbols, each seen so many times, in one table."""
         for part, owner, place in self._decisions(symbols):
-            node, turn = self.code.node.take(place), self.code.turn.take(place)
-            for table, context in zip(self.counts, contexts):
-                slot = context[part].take(owner)
-                slot += node
-                slot &= SLOTS - 1
-                np.add.at(table, slot * 2 + turn, np.float32(1))
+            slot = context[part].take(owner)
+            slot += self.code.node.take(place)
+            slot &= SLOTS - 1
+            np.add.at(self.counts[which], slot * 2 + self.code.turn.take(place), times[part].take(owner).astype(np.float32))
 
     def settle(self) -> None:
         """Turn the counts into log odds."""
         pairs = self.counts.reshape(len(self.counts), SLOTS, 2)
-        self.odds = np.log((pairs[:, :, 1] + 0.3) / (pairs[:, :, 0] + 0.3))
+        self.odds = np.log((pairs[:, :, 1] + np.float32(0.3)) / (pairs[:, :, 0] + np.float32(0.3)))
+
+    def __getstate__(self) -> dict:
+        """What workers get: the counts are not needed for scoring."""
+        return {**vars(self), "counts": None}
 
     def _sums(self, part: slice, owner: np.ndarray, place: np.ndarray, contexts: list[np.ndarray], gate: np.ndarray):
         node, chosen = self.code.node.take(place), gate[part].take(owner)
