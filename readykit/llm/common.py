@@ -6,6 +6,7 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,13 @@ def worker_object(name: str, make: Callable[[], object], version: object = None)
     return vars(holder)[name][1]
 
 
+def trim(known: dict, limit: int) -> None:
+    """Forget the later half of a full memory of words; frequent words came early."""
+    if len(known) > limit:
+        for word in list(islice(known, limit // 2, None)):
+            del known[word]
+
+
 def text_batches(frames: Iterator[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:
     """Cut incoming frames so that each holds about BATCH_CHARS characters, or a single longer text."""
     for frame in frames:

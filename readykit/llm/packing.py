@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readykit.llm.common import text_batches, words_of, worker_object
+from readykit.llm.common import text_batches, trim, words_of, worker_object
 
 BUCKETS, DIMENSIONS, CURVE_BITS = 1024, 3, 10
 #: Low bits of the order that spread documents of one cell, so that ranges can split them.
@@ -68,16 +68,16 @@ class TokenEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as packed integers.  No token of this kind of vocabulary crosses white space."""
-        known, parts = self.known, [words_of(t) for t in texts]
-        new = list(set().union(*parts).difference(known))
-        if len(known) + len(new) > MAX_WORDS:
-            known.clear()
-            new = list(set().union(*parts))
+        known = self.known
+        trim(known, MAX_WORDS)
+        parts = [words_of(t) for t in texts]
+        found = [list(map(known.get, words)) for words in parts]
+        new = list({w for words, ids in zip(parts, found) if None in ids for w, i in zip(words, ids) if i is None})
         for at in range(0, len(new), 10_000):
             block = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in block], add_special_tokens=False)
-            known.update((w, np.array(e.ids, dtype=self.kind).tobytes()) for w, e in zip(block, found))
-        return [b"".join(map(known.__getitem__, words)) for words in parts]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in block], add_special_tokens=False)
+            known.update((w, np.array(e.ids, dtype=self.kind).tobytes()) for w, e in zip(block, encoded))
+        return [b"".join(map(known.__getitem__, words) if None in ids else ids) for words, ids in zip(parts, found)]
 
 
 def curve_order(ids: list[np.ndarray], doc_ids: np.ndarray) -> np.ndarray:

@@ -17,9 +17,9 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
-from readykit.llm.common import text_batches, words_of, worker_object
+from readykit.llm.common import text_batches, trim, words_of, worker_object
 
-#: Words remembered by a worker before it starts afresh.
+#: Words that a worker remembers.
 MAX_WORDS = 1_000_000
 
 
@@ -85,11 +85,10 @@ class MergeCounter:
 
     def text_tokens(self, text: str | None) -> int:
         known, total = self.known, 0
+        trim(known, MAX_WORDS)
         for word in words_of(text):
             count = known.get(word)
             if count is None:
-                if len(known) >= MAX_WORDS:
-                    known.clear()
                 count = known[word] = self.word_tokens(word)
             total += count
         return total
