@@ -8,6 +8,7 @@ ranges of the curve, sorted, and cut into sequences one after another.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from math import erf
@@ -23,8 +24,10 @@ BUCKETS, DIMENSIONS, CURVE_BITS = 1024, 3, 10
 #: Low bits of the order that spread documents of one cell, so that ranges can split them.
 SPREAD_BITS = 20
 #: Documents whose place on the curve sets the ranges; it only evens out the partitions.
-RANGE_SAMPLE = 20_000
-MAX_WORDS = 1_000_000
+RANGE_SAMPLE = 2_000
+MAX_WORDS = 1_300_000
+#: Letters whose case folds one by one, then ASCII marks other than the apostrophe: no token crosses from one to the other.
+STEM = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -65,6 +68,12 @@ class TokenEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[bytes, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def learn(self, parts: set[str]) -> None:
+        block = list(parts)
+        encoded = self.tokenizer.encode_batch_fast(block, add_special_tokens=False)
+        self.stems.update((p, np.array(e.ids, dtype=self.kind).tobytes()) for p, e in zip(block, encoded))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as packed integers.  No token of this kind of vocabulary crosses white space."""
@@ -73,10 +82,11 @@ class TokenEncoder:
         parts = [words_of(t) for t in texts]
         found = [list(map(known.get, words)) for words in parts]
         new = list({w for words, ids in zip(parts, found) if None in ids for w, i in zip(words, ids) if i is None})
-        for at in range(0, len(new), 10_000):
-            block = new[at:at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in block], add_special_tokens=False)
-            known.update((w, np.array(e.ids, dtype=self.kind).tobytes()) for w, e in zip(block, encoded))
+        # Most new words are a known stem in another case or with other marks behind it.
+        trim(self.stems, MAX_WORDS)
+        split = {w: (m[1].lower(), m[2]) if (m := STEM.fullmatch(t := w.decode())) else (t, "") for w in new}
+        self.learn({part for pair in split.values() for part in pair if part not in self.stems})
+        known.update((w, self.stems[stem] + self.stems[marks]) for w, (stem, marks) in split.items())
         return [b"".join(map(known.__getitem__, words) if None in ids else ids) for words, ids in zip(parts, found)]
 
 
