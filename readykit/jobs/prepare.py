@@ -144,19 +144,28 @@ def pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.fit_pca(df, features, fills).frame(spark)
 
 
+def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of observations with its isolation-forest score (100 trees of 256
+    rows), and whether that is above 0.6, to compare the forest with known outliers."""
+    obs = observations(spark, data_dir)
+    numbers = obs.select(OBSERVATIONS_KEY, *[
+        F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")).alias(f) for f in OBSERVATION_FEATURES])
+    forest = _forest(numbers)
+    return forest.score(numbers, numbers.columns).withColumn(
+        "is_outlier", F.col("anomaly_score") > isolation.THRESHOLD)
+
+
 def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows of observations kept by an isolation forest (100 trees of
-    256 rows; rows scoring above 0.6 are dropped), with their score.  Missing
-    feature values take the feature's median."""
+    """Whole training rows of observations kept by an isolation forest, with their score."""
     obs = observations(spark, data_dir)
-    medians = prep.fit_impute_median(obs, OBSERVATION_FEATURES)
-    fills = {f: (v["fill"] if v["fill"] is not None and abs(v["fill"]) != float("inf") else 0.0)
-             for f, v in medians.params.items()}
-    # infinite values are treated like gaps: the trees need finite split ranges
-    finite = obs.select(OBSERVATIONS_KEY, *[
-        F.when(F.abs(F.col(f).cast("double")) != float("inf"), F.col(f).cast("double")).alias(f)
-        for f in OBSERVATION_FEATURES])
-    return isolation.isolation_filter(finite, OBSERVATIONS_KEY, OBSERVATION_FEATURES, fills)
+    return _forest(obs).score(obs, obs.columns).where(F.col("anomaly_score") <= isolation.THRESHOLD)
+
+
+def _forest(df: DataFrame) -> isolation.Forest:
+    medians = prep.fit_impute_median(df, OBSERVATION_FEATURES).params
+    fills = {f: medians[f]["fill"] if medians[f]["fill"] is not None and abs(medians[f]["fill"]) != float("inf") else 0.0
+             for f in OBSERVATION_FEATURES}
+    return isolation.fit_forest(df, OBSERVATIONS_KEY, OBSERVATION_FEATURES, fills)
 
 
 SMOTE_FEATURES = [f"assay_{i:02d}" for i in range(1, 21)]
@@ -188,4 +197,5 @@ KNN_FEATURES = ["age", "income", "score", "tenure_months", "visits", "feature_x"
 def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in seven features of observations filled with the mean of the five
     nearest donor rows (standardised features both rows have)."""
-    return neighbors.impute_knn(observations(spark, data_dir), KNN_FEATURES, keep=[OBSERVATIONS_KEY])
+    return neighbors.impute_knn(observations(spark, data_dir), KNN_FEATURES, keep=[OBSERVATIONS_KEY],
+                                key=OBSERVATIONS_KEY)

@@ -99,3 +99,11 @@ def validate_plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.latest_reports(read_table(spark, data_dir, "saved_reports"))
+
+
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved.quality_history(read_table(spark, data_dir, "saved_reports"))
+
+
+def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved.profile_drift(read_table(spark, data_dir, "saved_reports"))

@@ -51,10 +51,11 @@ class _PairMoments:
         if not present.any():
             return
         m = present.astype("float64")
-        # shift each column by one of its own values so the sums stay small
-        ref = np.nanmax(np.where(present, x, np.nan), axis=0, initial=-np.inf)
-        ref = np.where(np.isfinite(ref), ref, 0.0)
-        xs = np.where(present, x - ref, 0.0)
+        # shift each column by its median, which an extreme value on some row does not move
+        finite = np.isfinite(x)
+        ref = np.array([np.median(x[ok, j]) if ok.any() else 0.0 for j, ok in enumerate(finite.T)])
+        xs = np.where(finite, x - ref, 0.0)
+        endless = (present & ~finite).astype("float64")
         with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
             n = m.T @ m
             s_a = xs.T @ m  # [a, b]: sum of a over rows where a and b are present
@@ -62,6 +63,11 @@ class _PairMoments:
             q_a = (xs * xs).T @ m
             q_b = q_a.T
             p_ab = xs.T @ xs
+            # an infinite value leaves r undefined for the pairs that share its row, and for no others
+            broken = endless.T @ m
+            s_a = np.where(broken > 0, np.nan, s_a)
+            s_b = s_a.T
+            p_ab = np.where(broken + broken.T > 0, np.nan, p_ab)
             safe = np.where(n > 0, n, 1.0)
             mean_a = s_a / safe
             mean_b = s_b / safe

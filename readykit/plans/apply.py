@@ -8,7 +8,9 @@ rebalancing) act on training rows only; ``PreparedPlan.transform`` applies
 the fitted column steps to any other table without refitting.
 
 Steps that need complete feature vectors (isolation forest, SMOTE, PCA)
-fill leftover gaps, and infinities, with the fitted medians.
+fill leftover gaps, and infinities, with the fitted medians.  Synthetic rows
+take the columns that are not features, the key included, from their seed row;
+rows without a label stay.
 """
 
 from __future__ import annotations
@@ -116,7 +118,9 @@ def fit_plan(train: DataFrame, plan: Mapping[str, str], key: str, target: str |
         df = prep.drop_missing(df, features)
     elif missing == "knn":
         others = [c for c in df.columns if c not in features]
-        df = neighbors.impute_knn(df, features, keep=others).select(*df.columns)
+        df = cut_lineage(neighbors.impute_knn(df, features, keep=others, key="_row").select(*df.columns))
+        # A later table has no donors of its own: its gaps take the filled training table's medians.
+        fitted.steps.append(("columns", prep.fit_impute_median(df, features)))
     elif missing in _FIT:
         step = _FIT[missing](df, features)
         fitted.steps.append(("columns", step))
@@ -166,11 +170,11 @@ def fit_plan(train: DataFrame, plan: Mapping[str, str], key: str, target: str |
     elif target is not None and imbalance == "undersample":
         df = enc.undersample(df, target, "_row", seed)
     elif target is not None and imbalance == "smote":
-        filled, _fills = _filled(df, features)
+        filled = cut_lineage(_filled(df, features)[0])
         others = [c for c in df.columns if c not in features and c not in ("_row", target)]
-        grown = neighbors.smote(filled, "_row", target, features, seed=seed)
-        extra = filled.select("_row", *others)
-        df = grown.join(extra, "_row", "left")
+        grown = neighbors.smote(filled, "_row", target, features, seed=seed, carry=others)
+        unlabelled = filled.where(col(target).isNull()).withColumn("is_synthetic", F.lit(False))
+        df = cut_lineage(grown.unionByName(unlabelled.select(*[col(c).cast(grown.schema[c].dataType) for c in grown.columns])))
 
     encoding = plan.get("encoding", "onehot")
     for column in categorical:

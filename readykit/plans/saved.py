@@ -8,7 +8,7 @@ saved many times costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readykit.plans import verdict as V
@@ -86,3 +86,48 @@ def latest_reports(saved: DataFrame) -> DataFrame:
         F.col("_latest.n_rows").alias("latest_n_rows"),
         F.col("_latest.flags").cast("int").alias("latest_flag_count"),
     )
+
+
+def quality_history(saved: DataFrame) -> DataFrame:
+    """Score of every stored report, and what changed since the data set's report before it."""
+    flags = F.filter(F.array(*[F.when(F.col(flag), F.lit(name)) for flag, name in V.ISSUE_ORDER]), lambda v: v.isNotNull())
+    scored = distinct_reports(saved).select(
+        "report_id", "dataset_name", "created_at", V.score_expr(F.col("duplicate_rows")).alias("data_quality_score"),
+        flags.alias("issues"))
+    before = F.lag(F.struct("report_id", "data_quality_score", "issues")).over(
+        Window.partitionBy("dataset_name").orderBy("created_at", "report_id"))
+    return scored.withColumn("before", before).select(
+        "report_id", "dataset_name", "created_at", "data_quality_score",
+        F.col("before.report_id").alias("previous_report_id"),
+        (F.col("data_quality_score") - F.col("before.data_quality_score")).alias("score_change"),
+        F.array_except("issues", "before.issues").alias("new_issues"),
+        F.array_except("before.issues", "issues").alias("cleared_issues"))
+
+
+def profile_drift(saved: DataFrame) -> DataFrame:
+    """Per column, the change between a data set's latest two stored profiles.
+
+    status tells whether both reports hold the column, or only the latest
+    ('added') or the previous one ('removed').
+    """
+    order = Window.partitionBy("dataset_name").orderBy(F.desc("created_at"), F.desc("report_id"))
+    recent = distinct_reports(saved).select("dataset_name", "report_id", "created_at", "columns").withColumn(
+        "place", F.row_number().over(order)).where("place <= 2")
+    pairs = recent.groupBy("dataset_name").agg(
+        F.max(F.when(F.col("place") == 1, F.col("report_id"))).alias("latest_report_id"),
+        F.max(F.when(F.col("place") == 2, F.col("report_id"))).alias("previous_report_id"),
+    ).where("previous_report_id is not null")
+    number = lambda name: F.when(~F.isnan(f"c.{name}"), F.col(f"c.{name}").cast("double"))
+    profiles = recent.select("dataset_name", "place", F.posexplode("columns").alias("at", "c")).where(
+        "c.column_name is not null").select(
+        "dataset_name", F.col("c.column_name").alias("column_name"), "place", "at",
+        F.struct(number("pct_missing").alias("pct_missing"), number("mean").alias("mean"),
+                 F.col("c.n_unique").cast("long").alias("n_unique")).alias("facts"))
+    of = lambda place: F.min_by(F.when(F.col("place") == place, F.col("facts")), F.when(F.col("place") == place, F.col("at")))
+    sides = profiles.groupBy("dataset_name", "column_name").agg(of(1).alias("new"), of(2).alias("old"))
+    change = lambda name: F.col(f"new.{name}") - F.col(f"old.{name}")
+    known = lambda name: F.when(~F.isnan(change(name)), change(name)).alias(f"{name}_change")
+    status = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("both")
+    return sides.join(pairs, "dataset_name").select(
+        "dataset_name", "column_name", "previous_report_id", "latest_report_id", status.alias("status"),
+        known("pct_missing"), known("mean"), change("n_unique").alias("n_unique_change"))

@@ -1,8 +1,8 @@
 """Raw CSV exports stored as lines, parsed and typed with Spark expressions.
 
 A table of (file_name, line_no, line) holds many CSV files at once.  Each
-line is split at the commas outside double quotes by one regular
-expression, quotes are removed and doubled quotes restored, and the usual
+line is split at the commas outside double quotes in one pass,
+quotes are removed and doubled quotes restored, and the usual
 missing-value tokens become NULL.  Every file keeps its own header and its
 own inferred types; a file with a line longer than its header is set aside
 as rejected instead of failing the run.
@@ -21,8 +21,8 @@ MISSING_TOKENS = [
 BOOLEAN_TOKENS = ["True", "TRUE", "true", "False", "FALSE", "false"]
 TRUE_TOKENS = ["True", "TRUE", "true"]
 
-# A comma followed by an even number of double quotes up to the end of the line.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma outside double quotes while a line is split.
+_CUT = "\x1f"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -33,11 +33,19 @@ def _unquote(field):
     return F.when(field.rlike('^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
+def _split_fields(line):
+    """Split at each comma that an even number of double quotes follows: cut at
+    the quotes first, and every second piece counted from the end lies outside."""
+    pieces = F.reverse(F.split(line, '"', -1))
+    marked = F.transform(pieces, lambda s, i: F.when(i % 2 == 0, F.translate(s, ",", _CUT)).otherwise(s))
+    return F.split(F.array_join(F.reverse(marked), '"'), _CUT, -1)
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, fields): each line split into its field texts."""
     return lines.select(
         "file_name", "line_no",
-        F.transform(F.split(F.col("line"), _SPLIT_OUTSIDE_QUOTES, -1), _unquote).alias("fields"),
+        F.transform(_split_fields(F.col("line")), _unquote).alias("fields"),
     )
 
 
