@@ -7,6 +7,7 @@ ranges of the curve, sorted, and cut into sequences one after another.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import zlib
@@ -77,17 +78,21 @@ class TokenEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as packed integers.  No token of this kind of vocabulary crosses white space."""
-        known = self.known
-        trim(known, MAX_WORDS)
-        parts = [words_of(t) for t in texts]
-        found = [list(map(known.get, words)) for words in parts]
-        new = list({w for words, ids in zip(parts, found) if None in ids for w, i in zip(words, ids) if i is None})
-        # Most new words are a known stem in another case or with other marks behind it.
-        trim(self.stems, MAX_WORDS)
-        split = {w: (m[1].lower(), m[2]) if (m := STEM.fullmatch(t := w.decode())) else (t, "") for w in new}
-        self.learn({part for pair in split.values() for part in pair if part not in self.stems})
-        known.update((w, self.stems[stem] + self.stems[marks]) for w, (stem, marks) in split.items())
-        return [b"".join(map(known.__getitem__, words) if None in ids else ids) for words, ids in zip(parts, found)]
+        gc.disable()  # many small objects and no cycles: searching them takes a tenth of the time
+        try:
+            known = self.known
+            trim(known, MAX_WORDS)
+            parts = [words_of(t) for t in texts]
+            found = [list(map(known.get, words)) for words in parts]
+            new = list({w for words, ids in zip(parts, found) if None in ids for w, i in zip(words, ids) if i is None})
+            # Most new words are a known stem in another case or with other marks behind it.
+            trim(self.stems, MAX_WORDS)
+            split = {w: (m[1].lower(), m[2]) if (m := STEM.fullmatch(t := w.decode())) else (t, "") for w in new}
+            self.learn({part for pair in split.values() for part in pair if part not in self.stems})
+            known.update((w, self.stems[stem] + self.stems[marks]) for w, (stem, marks) in split.items())
+            return [b"".join(map(known.__getitem__, words) if None in ids else ids) for words, ids in zip(parts, found)]
+        finally:
+            gc.enable()
 
 
 def curve_order(ids: list[np.ndarray], doc_ids: np.ndarray) -> np.ndarray:
