@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from math import erf
 
 import numpy as np
@@ -72,9 +73,10 @@ class TokenEncoder:
         self.stems: dict[str, bytes] = {}
 
     def learn(self, parts: set[str]) -> None:
-        block = list(parts)
-        encoded = self.tokenizer.encode_batch_fast(block, add_special_tokens=False)
-        self.stems.update((p, np.array(e.ids, dtype=self.kind).tobytes()) for p, e in zip(block, encoded))
+        parts = iter(parts)
+        while block := list(islice(parts, 10_000)):
+            encoded = self.tokenizer.encode_batch_fast(block, add_special_tokens=False)
+            self.stems.update((p, np.array(e.ids, dtype=self.kind).tobytes()) for p, e in zip(block, encoded))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as packed integers.  No token of this kind of vocabulary crosses white space."""
