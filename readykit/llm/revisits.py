@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readykit.functions.lookup import join_lookup
 from readykit.session import cut_lineage
 
 #: Headers of a 304 that describe its own transfer or the missing body, and so never replace stored ones.
@@ -83,7 +82,7 @@ def resolve_revisits(captures: DataFrame, slices: int = SLICES) -> DataFrame:
     last = known.groupBy("canonical", "slice").agg(F.max_by(response, rank).alias("last"))
     before = Window.partitionBy("canonical").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     handed = cut_lineage(last.withColumn("handed", F.last("last", ignorenulls=True).over(before)).where("handed is not null").select("canonical", "slice", "handed"))
-    found = join_lookup(revisits, handed, ["canonical", "slice"]).select("capture_id", "canonical", "headers", F.coalesce("original", "handed").alias("original"))
+    found = revisits.join(handed, ["canonical", "slice"], "left").select("capture_id", "canonical", "headers", F.coalesce("original", "handed").alias("original"))
     lost = rows.where("is_revisit and (canonical is null or at is null)").select("capture_id", "canonical", "headers", F.lit(None).alias("original"))
     agree = validators_agree(F.col("original.headers"), F.col("headers"))
     outcome = F.when(F.col("original").isNull(), "missing").when(agree, "resolved").otherwise("changed")
