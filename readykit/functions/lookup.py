@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 #: Rows up to which the smaller table is sent to every executor.
 BROADCAST_ROWS = 200_000
-SALTS = 64
+SALTS = 16
 
 
 def join_lookup(table: DataFrame, lookup: DataFrame, on: list[str], how: str = "left", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
