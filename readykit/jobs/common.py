@@ -35,5 +35,10 @@ def observations_profile(spark: SparkSession, data_dir: str, target: str | None
     return TableProfile(observations(spark, data_dir), target)
 
 
+def numbers_profile(spark: SparkSession, data_dir: str) -> TableProfile:
+    """The numeric columns of the modelling table alone."""
+    return observations_profile(spark, data_dir).numeric_part
+
+
 def panel_profile(spark: SparkSession, data_dir: str, target: str | None = PANEL_TARGET) -> TableProfile:
     return TableProfile(panel(spark, data_dir), target)

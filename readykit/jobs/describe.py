@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readykit.functions.columns import FLOATING, INTEGRAL
 from readykit.jobs.common import (
-    OBSERVATIONS_KEY, OBSERVATIONS_REGRESSION_TARGET, OBSERVATIONS_TARGET, PANEL_KEY, observations,
-    observations_profile, panel, panel_profile,
+    OBSERVATIONS_KEY, OBSERVATIONS_REGRESSION_TARGET, OBSERVATIONS_TARGET, PANEL_KEY, numbers_profile,
+    observations, observations_profile, panel, panel_profile,
 )
 from readykit.operators import correlation as corr
 from readykit.operators import deep
@@ -46,19 +46,19 @@ def _numeric_columns(p: TableProfile) -> list[str]:
 
 # ---- distributions of observations
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.histogram(observations_profile(spark, data_dir))
+    return dist.histogram(numbers_profile(spark, data_dir))
 
 
 def kde_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.kde_curve(observations_profile(spark, data_dir))
+    return dist.kde_curve(numbers_profile(spark, data_dir))
 
 
 def approx_kde_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.approx_kde_curve(observations_profile(spark, data_dir))
+    return dist.approx_kde_curve(numbers_profile(spark, data_dir))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.box_stats(observations_profile(spark, data_dir))
+    return dist.box_stats(numbers_profile(spark, data_dir))
 
 
 def distribution_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = observations_profile(spark, data_dir, OBSERVATIONS_REGRESSION_TARGET)
+    p = TableProfile(observations(spark, data_dir).select(OBSERVATIONS_REGRESSION_TARGET), OBSERVATIONS_REGRESSION_TARGET)
     return dist.target_histogram(p, OBSERVATIONS_REGRESSION_TARGET)
 
 
@@ -90,7 +90,7 @@ def normality_shapiro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normality_k2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return norm.normality_k2(observations_profile(spark, data_dir))
+    return norm.normality_k2(numbers_profile(spark, data_dir))
 
 
 def normality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def normality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deep.zscore_outliers(observations_profile(spark, data_dir))
+    return deep.zscore_outliers(numbers_profile(spark, data_dir))
 
 
 # ---- correlation of panel_readings

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readykit.functions.missing import normalize_missing as _normalize
 from readykit.jobs.common import (
-    OBSERVATIONS_KEY, OBSERVATIONS_REGRESSION_TARGET, OBSERVATIONS_TARGET, observations, observations_profile,
+    OBSERVATIONS_KEY, OBSERVATIONS_REGRESSION_TARGET, OBSERVATIONS_TARGET, numbers_profile, observations,
+    observations_profile,
 )
 from readykit.operators import profile as prof
 from readykit.operators.profile import TableProfile
@@ -105,15 +106,15 @@ def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.numeric_summary(observations_profile(spark, data_dir))
+    return prof.numeric_summary(numbers_profile(spark, data_dir))
 
 
 def median_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.median_quartiles(observations_profile(spark, data_dir))
+    return prof.median_quartiles(numbers_profile(spark, data_dir))
 
 
 def skew_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.skew_kurtosis(observations_profile(spark, data_dir))
+    return prof.skew_kurtosis(numbers_profile(spark, data_dir))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.iqr_outliers(observations_profile(spark, data_dir))
+    return prof.iqr_outliers(numbers_profile(spark, data_dir))
 
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.numeric_values(observations_profile(spark, data_dir))
+    return prof.numeric_values(numbers_profile(spark, data_dir))
 
 
 def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

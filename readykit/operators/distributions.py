@@ -18,6 +18,10 @@ HISTOGRAM_BINS = 30
 CURVE_POINTS = 200
 TARGET_BINS = 40
 TARGET_CURVE_POINTS = 300
+#: Bandwidths beyond which a Gaussian kernel is 0 in double precision.
+REACH = 39
+#: Grid nodes per bandwidth of the approximate density curve.
+NODES = 10
 
 
 def _ranges(p: TableProfile, columns: DataFrame | None) -> DataFrame:
@@ -66,10 +70,31 @@ def _curve_params(p: TableProfile, bins: int, columns: DataFrame | None) -> Data
         F.col("h") > 0).join(tallest, "column_name")
 
 
-def _scaled(curve: DataFrame, points: int) -> DataFrame:
+def _curve(weighted: DataFrame, params: DataFrame, points: int) -> DataFrame:
+    """Sum the kernels of weighted values (column_name, x, w) at ``points`` even grid points per column,
+    and scale the curve so that its peak equals the tallest histogram bin.
+
+    A value only meets the grid points within REACH bandwidths; further away its
+    kernel is exactly 0.  Partial aggregation sums the terms before the shuffle.
+    """
+    step = (F.col("max") - F.col("min")) / (points - 1)
+    from_min, reach = F.col("x") - F.col("min"), REACH * F.col("h")
+    first = F.greatest(F.lit(0), F.ceil((from_min - reach) / step)).cast("int")
+    last = F.least(F.lit(points - 1), F.floor((from_min + reach) / step)).cast("int")
+    z = (F.col("min") + F.col("k") * step - F.col("x")) / F.col("h")
+    sums = (
+        weighted.join(F.broadcast(params.select("column_name", "min", "max", "h")), "column_name")
+        .where(first <= last)
+        .select("column_name", "x", "w", "min", "max", "h", F.explode(F.sequence(first, last)).alias("k"))
+        .groupBy("column_name", "k").agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("_s"))
+    )
+    grid = params.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    curve = grid.join(sums, ["column_name", "k"], "left").select(
+        "column_name", "k", (F.col("min") + F.col("k") * step).alias("x"), "tallest",
+        (F.coalesce("_s", F.lit(0.0)) / (F.col("n") * F.col("h") * SQRT_2PI)).alias("density"))
     peak = curve.groupBy("column_name").agg(F.max("density").alias("_peak"))
-    return curve.join(peak, "column_name").withColumn(
-        "y", F.col("density") * F.col("tallest") / F.col("_peak"))
+    return curve.join(peak, "column_name").select(
+        "column_name", "k", "x", "density", (F.col("density") * F.col("tallest") / F.col("_peak")).alias("y"))
 
 
 def kde_curve(p: TableProfile, points: int = CURVE_POINTS, bins: int = HISTOGRAM_BINS,
@@ -77,64 +102,34 @@ def kde_curve(p: TableProfile, points: int = CURVE_POINTS, bins: int = HISTOGRAM
     """Gaussian density (Scott's bandwidth) at ``points`` even grid points,
     scaled so that its peak equals the tallest histogram bin.
 
-    Exact: each distinct value contributes its count times the kernel at
-    every grid point; partial aggregation sums the terms before the shuffle.
+    Exact: each distinct value contributes its count times the kernel.
     """
-    params = _curve_params(p, bins, columns)
-    step = (F.col("max") - F.col("min")) / (points - 1)
-    grid_x = F.col("min") + F.col("k") * step
-    z = (grid_x - F.col("x")) / F.col("h")
-    terms = (
-        p.numeric_freq.join(F.broadcast(params), "column_name")
-        .select("column_name", "x", "c", "min", "max", "h", "n", "tallest",
-                F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
-    )
-    curve = terms.groupBy("column_name", "k", "min", "max", "h", "n", "tallest").agg(
-        F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("_s"))
-    curve = curve.select(
-        "column_name", F.col("k").cast("int").alias("k"), grid_x.alias("x"), "tallest",
-        (F.col("_s") / (F.col("n") * F.col("h") * SQRT_2PI)).alias("density"))
-    return _scaled(curve, points).select("column_name", "k", "x", "density", "y")
+    return _curve(p.numeric_freq.withColumnRenamed("c", "w"), _curve_params(p, bins, columns), points)
 
 
 def approx_kde_curve(p: TableProfile, points: int = CURVE_POINTS, bins: int = HISTOGRAM_BINS,
                      columns: DataFrame | None = None) -> DataFrame:
     """The scaled density curve from linearly pre-binned values.
 
-    Values are spread over a fine grid (each value's count split between its
-    two neighbouring grid nodes), then kernels are summed over grid nodes
-    only.  The grid has between 1,000 and 20,000 nodes, at least 10 per
-    bandwidth, which keeps the error far below 1% of the tallest bin while
-    the cost no longer grows with the number of distinct values.
+    Each value's count is split between the two neighbouring nodes of a fine
+    grid, NODES per bandwidth, which keeps the error far below 1% of the tallest
+    bin.  Only nodes near a value exist, so a long tail costs no more than its
+    values, and the kernels to sum no longer grow with the distinct values.
     """
     params = _curve_params(p, bins, columns)
-    span = F.col("max") - F.col("min")
-    nodes = F.least(F.lit(20000), F.greatest(F.lit(1000), F.ceil(10 * span / F.col("h")))).cast("int")
-    params = params.withColumn("m", nodes).withColumn("d", span / (F.col("m") - 1))
-    pos = (F.col("x") - F.col("min")) / F.col("d")
-    left = F.least(F.floor(pos), F.col("m") - 2).cast("int")
-    frac = pos - left
+    gap = F.col("h") / NODES
+    place = (F.col("x") - F.col("min")) / gap
+    left = F.floor(place)
     binned = (
-        p.numeric_freq.join(F.broadcast(params.select("column_name", "min", "d", "m")), "column_name")
-        .select("column_name", F.inline(F.array(
-            F.struct(left.alias("node"), (F.col("c") * (1 - frac)).alias("w")),
-            F.struct((left + 1).alias("node"), (F.col("c") * frac).alias("w")),
+        p.numeric_freq.join(F.broadcast(params.select("column_name", "min", "h")), "column_name")
+        .select("column_name", "min", "h", F.inline(F.array(
+            F.struct(left.alias("node"), (F.col("c") * (1 - (place - left))).alias("w")),
+            F.struct((left + 1).alias("node"), (F.col("c") * (place - left)).alias("w")),
         )))
-        .groupBy("column_name", "node").agg(F.sum("w").alias("w"))
+        .groupBy("column_name", "min", "h", "node").agg(F.sum("w").alias("w"))
+        .select("column_name", (F.col("min") + F.col("node") * gap).alias("x"), "w")
     )
-    step = span / (points - 1)
-    grid_x = F.col("min") + F.col("k") * step
-    node_x = F.col("min") + F.col("node") * F.col("d")
-    z = (grid_x - node_x) / F.col("h")
-    terms = binned.join(F.broadcast(params), "column_name").select(
-        "column_name", "node", "w", "min", "max", "h", "n", "d", "tallest",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
-    curve = terms.groupBy("column_name", "k", "min", "max", "h", "n", "tallest").agg(
-        F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("_s"))
-    curve = curve.select(
-        "column_name", F.col("k").cast("int").alias("k"), grid_x.alias("x"), "tallest",
-        (F.col("_s") / (F.col("n") * F.col("h") * SQRT_2PI)).alias("density"))
-    return _scaled(curve, points).select("column_name", "k", "x", "y")
+    return _curve(binned, params, points).drop("density")
 
 
 def box_stats(p: TableProfile) -> DataFrame:

@@ -1,11 +1,13 @@
 """Column and table profiles.
 
-Every statistic here comes from one frequency table: a long reshape of the
-table into (column_name, value text, value as double) followed by a
+Missing counts, ranges and moments are aggregated straight from the table:
+each task hands on one row per column.  Distinct counts, top values and exact
+quantiles need the values themselves; they share one frequency table, a long
+reshape into (column_name, value text, value as double) followed by a
 ``groupBy(column_name, text).count()``.  Partial aggregation folds repeated
-values before the shuffle, so a hot value costs one row per task, and one
-shuffle serves missing counts, distinct counts, top values, moments and
-exact quantiles.  Results are small per-column tables; nothing is collected.
+values before the shuffle, so a hot value costs one row per task.  Jobs about
+numbers build it for the numeric columns alone (``numeric_part``).  Results are
+small per-column tables; nothing is collected.
 """
 
 from __future__ import annotations
@@ -36,9 +38,6 @@ TEXT_MEAN_LENGTH = 60  # string column with a longer mean length is free text
 HIGH_CARDINALITY_RATIO = 0.5
 MEDIUM_CARDINALITY_LEVELS = 15
 TOP_VALUES = 5
-# Largest distinct-value count for which a column's exact quantiles are
-# taken in one aggregation buffer (about 16 bytes per distinct value).
-EXACT_BUFFER_VALUES = 1_000_000
 
 
 def _finite(c: Column) -> Column:
@@ -118,13 +117,44 @@ class TableProfile:
     def numeric_freq(self) -> DataFrame:
         return self.freq.where(F.col("x").isNotNull()).select("column_name", "x", "c")
 
+    @cached_property
+    def numeric_part(self) -> TableProfile:
+        """The profile of the physically numeric columns alone: no text is shuffled or stored for it."""
+        if not self.numeric_infos:
+            return self
+        numeric = self.df.select(*[col(i.name) for i in self.numeric_infos])
+        target = self.target if self.target in numeric.columns else None
+        return TableProfile(numeric, target, normalized=True, materialize=self.materialize)
+
     # ------------------------------------------------------------------ facts
     @cached_property
     def facts(self) -> DataFrame:
         """Per column: counts, distinct values, range, moments and string lengths."""
-        facts = facts_from_freq(self.freq, self.meta, ["column_name"])
+        facts = facts_from_freq(self.freq, self.meta, ["column_name"], few_keys=True)
         return facts.cache() if self.materialize else facts
 
+    @property
+    def summary(self) -> DataFrame:
+        """The facts that need no distinct values: counts, range and moments per column.
+
+        Aggregated in place, without shuffling or storing a value, unless the
+        frequency table is there already.
+        """
+        return self.facts if "freq" in vars(self) else self._direct_summary
+
+    @cached_property
+    def _direct_summary(self) -> DataFrame:
+        cells = [
+            F.struct(
+                F.lit(i.name).alias("column_name"),
+                F.when(col(i.name).isNotNull(), F.lit("")).alias("s"),
+                (numeric_value(i) if i.is_numeric else F.lit(None).cast("double")).alias("x"),
+            )
+            for i in self.infos
+        ]
+        each = self.df.select(F.inline(F.array(*cells))).withColumn("c", F.lit(1))
+        return facts_from_freq(each, self.meta, ["column_name"], few_keys=True).drop("n_unique", "mean_length")
+
     # ------------------------------------------------------------------ types
     @cached_property
     def types(self) -> DataFrame:
@@ -155,32 +185,9 @@ class TableProfile:
     def quantiles(self, probs, names) -> DataFrame:
         """Exact interpolated quantiles of every physically numeric column.
 
-        Columns with at most ``EXACT_BUFFER_VALUES`` distinct values use one
-        ``percentile`` aggregate weighted by the value counts (its buffer
-        holds one entry per distinct value, a size checked beforehand);
-        columns with more distinct values use bucketed positions, which
-        never gather a column in one task.
+        Found by bucketed positions, which never gather a column in one task.
         """
-        sizes = {r["column_name"]: r["n_unique"] for r in
-                 self.facts.where(F.col("kind").isin(*NUMERIC_KINDS)).select("column_name", "n_unique").collect()}
-        small = [c for c, u in sizes.items() if u <= EXACT_BUFFER_VALUES]
-        large = [c for c, u in sizes.items() if u > EXACT_BUFFER_VALUES]
-        parts = []
-        if small:
-            pct = F.percentile(F.col("x"), F.array(*[F.lit(float(q)) for q in probs]), F.col("c"))
-            agg = (self.numeric_freq.where(F.col("column_name").isin(*small))
-                   .groupBy("column_name").agg(F.sum("c").alias("n"), pct.alias("_q")))
-            parts.append(agg.select("column_name", "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]))
-        if large:
-            parts.append(exact_quantiles(self.numeric_freq.where(F.col("column_name").isin(*large)),
-                                         ["column_name"], probs, names))
-        if not parts:
-            schema = "column_name string, n bigint, " + ", ".join(f"{nm} double" for nm in names)
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out.withColumn("n", F.col("n").cast("long"))
+        return exact_quantiles(self.numeric_freq, ["column_name"], probs, names).withColumn("n", F.col("n").cast("long"))
 
     @cached_property
     def quartiles(self) -> DataFrame:
@@ -191,7 +198,7 @@ class TableProfile:
     def fences(self) -> DataFrame:
         """Semantically numeric columns: n, q1, median, q3, lo, hi and outlier_count."""
         sem = self.semantic_numeric.select("column_name", "position", "n", "mean")
-        return fences_of(sem, self.quartiles, self.numeric_freq, ["column_name"]).drop("position").cache()
+        return fences_of(sem, self.quartiles, self.numeric_freq, ["column_name"], few_keys=True).drop("position").cache()
 
     # ------------------------------------------------------------- top values
     @cached_property
@@ -223,13 +230,19 @@ class TableProfile:
 # when many small tables are profiled at once.
 # ---------------------------------------------------------------------------
 
-def facts_from_freq(freq: DataFrame, meta: DataFrame, keys: list[str]) -> DataFrame:
+def _small_side(few_keys: bool):
+    """Send one row per key to every task where the keys are one table's columns, so that no column's values gather."""
+    return F.broadcast if few_keys else lambda df: df
+
+
+def facts_from_freq(freq: DataFrame, meta: DataFrame, keys: list[str], few_keys: bool = False) -> DataFrame:
     """Per key: counts, distinct values, range, moments and string lengths.
 
     ``freq`` has (keys, s, x, c); ``meta`` has (keys, position, dtype, kind),
     one row per profiled column, so that empty columns still get a row.
     Moments are two-pass: the mean first, then central sums over the
     distinct values, which keeps them exact to rounding for any scale.
+    ``few_keys`` says that the keys are the columns of one table.
     """
     f = freq
     present = F.col("s").isNotNull()
@@ -252,7 +265,7 @@ def facts_from_freq(freq: DataFrame, meta: DataFrame, keys: list[str]) -> DataFr
     d = x - F.col("_mean")
     central = (
         f.where(x.isNotNull())
-        .join(finite_means.select(*keys, "_mean"), keys)
+        .join(_small_side(few_keys)(finite_means.select(*keys, "_mean")), keys)
         .groupBy(*keys)
         .agg(
             F.sum(F.col("c") * d * d).alias("_m2"),
@@ -332,7 +345,8 @@ def with_types(facts: DataFrame) -> DataFrame:
     return facts.withColumn("inferred_type", inferred).withColumn("cardinality_level", level)
 
 
-def fences_of(columns: DataFrame, quartiles: DataFrame, numeric_freq: DataFrame, keys: list[str]) -> DataFrame:
+def fences_of(columns: DataFrame, quartiles: DataFrame, numeric_freq: DataFrame, keys: list[str],
+              few_keys: bool = False) -> DataFrame:
     """IQR fences (n >= 4), outlier counts and whiskers per key.
 
     ``columns`` has (keys, position, n, mean); ``quartiles`` (keys, q1, median, q3).
@@ -347,7 +361,7 @@ def fences_of(columns: DataFrame, quartiles: DataFrame, numeric_freq: DataFrame,
     bounds = fenced.where(F.col("lo").isNotNull()).select(*keys, "lo", "hi")
     x = F.col("x")
     counts = (
-        numeric_freq.join(bounds, keys)
+        numeric_freq.join(_small_side(few_keys)(bounds), keys)
         .groupBy(*keys)
         .agg(
             F.sum(F.when((x < F.col("lo")) | (x > F.col("hi")), F.col("c")).otherwise(0)).alias("_out"),
@@ -369,7 +383,7 @@ def fences_of(columns: DataFrame, quartiles: DataFrame, numeric_freq: DataFrame,
 def table_overview(p: TableProfile) -> DataFrame:
     """n_rows, n_cols, n_missing_cells and their percentage of all cells (2 dp)."""
     n_cols = len(p.infos)
-    totals = p.facts.agg(F.max("n_rows").alias("n_rows"), F.sum("n_missing").alias("m"))
+    totals = p.summary.agg(F.max("n_rows").alias("n_rows"), F.sum("n_missing").alias("m"))
     return totals.select(
         F.col("n_rows").cast("long").alias("n_rows"),
         F.lit(n_cols).cast("int").alias("n_cols"),
@@ -397,7 +411,7 @@ def duplicate_groups(df: DataFrame) -> DataFrame:
 
 
 def column_missing(p: TableProfile) -> DataFrame:
-    return p.facts.select(
+    return p.summary.select(
         "column_name", "n_missing",
         F.when(F.col("n_rows") > 0, round_half_up(100.0 * F.col("n_missing") / F.col("n_rows"), 2))
         .alias("pct_missing"),
@@ -417,7 +431,7 @@ def infer_types(p: TableProfile) -> DataFrame:
 
 
 def numeric_summary(p: TableProfile) -> DataFrame:
-    return p.facts.where(F.col("kind").isin(*NUMERIC_KINDS)).select(
+    return p.summary.where(F.col("kind").isin(*NUMERIC_KINDS)).select(
         "column_name", "n",
         round_half_up(F.col("mean"), 4).alias("mean"),
         round_half_up(F.col("std"), 4).alias("std"),
@@ -427,13 +441,13 @@ def numeric_summary(p: TableProfile) -> DataFrame:
 
 
 def median_quartiles(p: TableProfile) -> DataFrame:
-    nums = p.facts.where(F.col("kind").isin(*NUMERIC_KINDS)).select("column_name", "n")
+    nums = p.summary.where(F.col("kind").isin(*NUMERIC_KINDS)).select("column_name", "n")
     return nums.join(p.quartiles.drop("n"), "column_name", "left").select(
         "column_name", "n", "q1", round_half_up(F.col("median"), 4).alias("median"), "q3")
 
 
 def skew_kurtosis(p: TableProfile) -> DataFrame:
-    return p.facts.where(F.col("kind").isin(*NUMERIC_KINDS)).select(
+    return p.summary.where(F.col("kind").isin(*NUMERIC_KINDS)).select(
         "column_name", "n",
         round_half_up(F.col("skewness"), 4).alias("skewness"),
         round_half_up(F.col("kurtosis"), 4).alias("kurtosis"),

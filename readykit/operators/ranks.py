@@ -126,6 +126,7 @@ def exact_quantiles(freq: DataFrame, keys: Sequence[str], probs: Sequence[float]
         frac = h - lo
         v0 = F.element_at(F.col("_at"), lo)
         v1 = F.element_at(F.col("_at"), hi)
-        q = F.when((frac == 0) | (v0 == v1), v0).otherwise(v0 + frac * (v1 - v0))
+        inside = F.when(F.abs(v0) == float("inf"), v0).otherwise(v0 + frac * (v1 - v0))  # an infinity stays one
+        q = F.when((frac == 0) | (v0 == v1), v0).otherwise(inside)
         cols.append(q.alias(name))
     return out.select(*cols)
