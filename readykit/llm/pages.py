@@ -1,9 +1,10 @@
 """Main text of web pages, with the template of each site removed.
 
 Every element's subtree is hashed.  Spark counts on how many different pages of a
-host each subtree occurs; one that recurs on many is part of the site's template
-and goes, unless it lies in the page's own article.  Elements that are never main
-text (menus, forms, scripts and the like) go by their name, role or class.
+host each subtree occurs; one that recurs on a good share of them is part of the
+site's template and goes.  An article element is a hint: inside it the share must be
+larger, and outside it short text stays only beside running text.  Elements that are
+never main text (menus, forms, scripts and the like) go by their name, role or class.
 """
 
 from __future__ import annotations
@@ -38,8 +39,12 @@ DROPPED_NAMES = re.compile(
 ARTICLES = frozenset(("article", "main"))
 #: An open element on the left ends where one on the right begins.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-#: Different pages of a host on which a template's subtree occurs at least.
+#: Different pages of a host on which a template's subtree occurs at least, whatever the host's size.
 MIN_PAGES = 10
+#: Share of a host's different pages on which a template's subtree occurs at least, outside and inside an article.
+OUTSIDE_SHARE, INSIDE_SHARE = 0.0, 0.5
+#: Characters from which a block is running text.
+RUNNING = 50
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)"
 
 
@@ -61,7 +66,7 @@ class PageReader(HTMLParser):
         if tail >= 0 and ">" not in html[tail:] and html[tail + 1:tail + 2] in "/!?" + ascii_letters:
             html = html[:tail]  # a page cut off inside a tag
         self.open = [_Element("", False, False, 0)]
-        self.hashes, self.outside, self.parts = [0], [False], []
+        self.hashes, self.blocky, self.article, self.parts = [0], [False], [False], []
         self.blocks: list[tuple[str, bool, list[int]]] = []
         self.feed(html)
         self.close()
@@ -104,7 +109,8 @@ class PageReader(HTMLParser):
             or DROPPED_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}") is not None)
         self.open.append(_Element(tag, up.dropped or by_tag or by_name, up.article or article, len(self.hashes)))
         self.hashes.append(0)
-        self.outside.append(tag in BLOCKS and tag not in ("html", "body") and not self.open[-1].article)
+        self.blocky.append(tag in BLOCKS and tag not in ("html", "body") and not self.open[-1].dropped)
+        self.article.append(self.open[-1].article)
 
     def handle_endtag(self, tag: str) -> None:
         if any(e.tag == tag for e in self.open[1:]):
@@ -118,24 +124,34 @@ class PageReader(HTMLParser):
             self.parts.append(data)
 
     def subtrees(self) -> list[int]:
-        """Hashes (as signed longs) of the block elements outside the article."""
-        found = {h for h, outside in zip(self.hashes, self.outside) if outside}
+        """Hashes (as signed longs) of the block elements that can hold main text."""
+        found = {h for h, blocky in zip(self.hashes, self.blocky) if blocky}
         return np.array(sorted(found), np.uint64).view(np.int64).tolist()
 
-    def main_text(self, template: frozenset[int]) -> str:
-        """The article's blocks, or without an article all blocks, less those inside the template's subtrees."""
+    def text_hash(self) -> int:
+        """The same for pages that differ only in what is never main text."""
+        return xxhash.xxh64_intdigest("\n".join(text for text, _, _ in self.blocks)) - (1 << 63)
+
+    def main_text(self, template: frozenset[int], common: frozenset[int]) -> str:
+        """The blocks outside the template's subtrees; `common` are those that count as template inside an article too."""
         hashes = np.array(self.hashes, np.uint64).view(np.int64).tolist()
-        kept = [(text, article) for text, article, around in self.blocks
-                if article or template.isdisjoint(hashes[n] for n in around if self.outside[n])]
-        inside = [text for text, article in kept if article]
-        return "\n\n".join(inside or [text for text, _ in kept])
+        kept = []
+        for text, article, around in self.blocks:
+            around = [n for n in around if self.blocky[n]]
+            if not any(hashes[n] in (common if self.article[n] else template) for n in around):
+                kept.append((text, article, around))
+        if any(article for _, article, _ in kept):
+            running = {n for text, article, around in kept if not article and len(text) >= RUNNING for n in around}
+            kept = [k for k in kept if k[1] or len(k[0]) >= RUNNING or not running.isdisjoint(k[2])]
+        return "\n\n".join(text for text, _, _ in kept)
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """The main text of every page.
 
     pages: page_id, url, html.  A subtree belongs to a host's template if it occurs
-    on at least `min_pages` pages of it; copies of one page count once.  Character
+    on at least `min_pages` pages of it and on OUTSIDE_SHARE of all, or inside an
+    article on INSIDE_SHARE; pages with the same text count once.  Character
     references are decoded, white space within a block becomes one space, and
     blocks are joined by an empty line.  Returns one row per row of pages: page_id,
     url, text (empty if there is none, as for null html) and n_chars.
@@ -145,22 +161,29 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
 
     def hash_subtrees(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in text_batches(frames, "html"):
-            yield frame.drop(columns="html").assign(subtrees=[PageReader(h).subtrees() for h in frame["html"]])
-
-    subtrees = cut_lineage(
-        pages.select("place", host.alias("host"), F.xxhash64("html").alias("copy"), "html")
-        .mapInPandas(hash_subtrees, "place long, host string, copy long, subtrees array<long>")
-        .select("place", "host", "copy", F.explode("subtrees").alias("subtree")))
-    template = (
-        subtrees.select("host", "subtree", "copy").distinct().groupBy("host", "subtree")
-        .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).select("host", "subtree"))
-    recurring = cut_lineage(template)
-    deleted = join_lookup(subtrees, recurring, ["host", "subtree"], "left_semi").groupBy("place").agg(F.collect_set("subtree").alias("template"))
+            read = [PageReader(h) for h in frame["html"]]
+            yield frame.drop(columns="html").assign(copy=[r.text_hash() for r in read], subtrees=[r.subtrees() for r in read])
+
+    stored = cut_lineage(
+        pages.select("place", F.xxhash64(host).alias("host"), "html")
+        .mapInPandas(hash_subtrees, "place long, host long, copy long, subtrees array<long>"))
+    different = stored.groupBy("host", "copy").agg(F.min_by("subtrees", "place").alias("subtrees"))
+    sizes = cut_lineage(stored.select("host", "copy").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages")))
+    repeated = (
+        different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree")
+        .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
+    recurring = cut_lineage(
+        join_lookup(repeated, sizes, ["host"], "inner").where(F.col("n") >= OUTSIDE_SHARE * F.col("pages"))
+        .select("host", "subtree", (F.col("n") >= INSIDE_SHARE * F.col("pages")).alias("common")))
+    deleted = (
+        join_lookup(stored.select("place", "host", F.explode("subtrees").alias("subtree")), recurring, ["host", "subtree"], "inner")
+        .groupBy("place").agg(F.collect_set("subtree").alias("template"), F.collect_set(F.when(F.col("common"), F.col("subtree"))).alias("common")))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in text_batches(frames, "html"):
-            texts = [PageReader(h).main_text(frozenset(t if t is not None else ())) for h, t in zip(frame["html"], frame["template"])]
+            found = [[frozenset(t if t is not None else ()) for t in frame[c]] for c in ("template", "common")]
+            texts = [PageReader(h).main_text(t, c) for h, t, c in zip(frame["html"], *found)]
             yield pd.DataFrame({"page_id": frame["page_id"].to_numpy(), "url": frame["url"].to_numpy(), "text": texts, "n_chars": [len(t) for t in texts]})
 
-    return pages.join(deleted, "place", "left").select("page_id", "url", "html", "template").mapInPandas(
+    return pages.join(deleted, "place", "left").select("page_id", "url", "html", "template", "common").mapInPandas(
         read, "page_id long, url string, text string, n_chars long")
