@@ -40,9 +40,9 @@ ARTICLES = frozenset(("article", "main"))
 #: An open element on the left ends where one on the right begins.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 #: Different pages of a host on which a template's subtree occurs at least, whatever the host's size.
-MIN_PAGES = 10
+MIN_PAGES = 3
 #: Share of a host's different pages on which a template's subtree occurs at least, outside and inside an article.
-OUTSIDE_SHARE, INSIDE_SHARE = 0.0, 0.5
+OUTSIDE_SHARE, INSIDE_SHARE = 0.1, 0.5
 #: Characters from which a block is running text.
 RUNNING = 50
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)"
