@@ -15,12 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readykit.llm.common import text_batches, words_of, worker_object
 
 UNKNOWN = "und"
+#: Documents of each language to learn from at least, if it has so many.
+LEAST = 50
 LETTER = re.compile(r"[^\W\d_]")
 #: Hashed feature weights per language.
 BUCKETS = 1 << 18
@@ -172,19 +174,25 @@ def fit_labeller(texts: list[str], labels: list[str], rounds: int = 4, span: int
     return model
 
 
+def taught_documents(training: DataFrame, max_documents: int) -> DataFrame:
+    """doc_id of the documents to learn from: the first of all, and the first of each language, by a hash of the id."""
+    labelled = training.where("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    of_each = labelled.withColumn("rank", rank).where(F.col("rank") <= LEAST).select("doc_id")
+    return labelled.orderBy("place", "doc_id", "lang").limit(max_documents).select("doc_id").union(of_each).distinct()
+
+
 def identify_languages(docs: DataFrame, training: DataFrame, max_documents: int = 1_500) -> DataFrame:
     """The main language of every document.
 
     docs: doc_id, text.  training: doc_id, text, lang; rows with a null text or lang are
-    not used, and of the others the `max_documents` first by a hash of their id.
+    not used, and of the others the `max_documents` first by a hash of their id, and
+    the LEAST first of each language, so that rare languages are learned too.
     Returns one row per row of docs: doc_id, lang_pred (a language of the training
     rows, or `und` if the text is null, has no letter or nothing was learned) and
     score, the expected share of its words in that language (0 for `und`).
     """
-    taught = (
-        training.where("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
-        .orderBy("place", "doc_id", "lang").limit(max_documents))
-    sample = training.join(F.broadcast(taught.select("doc_id").distinct()), "doc_id", "left_semi").where("lang is not null and text is not null")
+    sample = training.join(F.broadcast(taught_documents(training, max_documents)), "doc_id", "left_semi").where("lang is not null and text is not null")
     rows = sample.select("text", "lang").orderBy(F.xxhash64("text"), "lang").toPandas()
     model = fit_labeller(rows["text"].tolist(), rows["lang"].tolist())
     version = hash(model.weights.tobytes())
