@@ -18,6 +18,7 @@ from readykit.llm.quality import BASE_COLUMNS, apply_quality_rules
 from readykit.llm.scoring import score_texts
 from readykit.llm.simhash import near_duplicates
 from readykit.llm.tokens import count_tokens
+from readykit.llm.vector_codes import compress_vectors, describe_codes
 
 SOURCE_WEIGHTS = [5, 2, 1]
 
@@ -78,3 +79,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a training mix with weighted sources takes."""
     return mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, one per quarter, with its error and that of its label."""
+    return describe_codes(*compress_vectors(read_table(spark, folder, "embeddings")))
