@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import sys
 import types
+import uuid
 from collections.abc import Callable, Iterator
 from itertools import islice
 
@@ -13,11 +14,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readykit.session import checkpoint_dir
+
 #: A word is a run of characters other than the six ASCII white-space ones.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Characters of text that a task turns into arrays at a time.
 BATCH_CHARS = 4_000_000
 
+#: A key that holds more than this share of a table's rows is joined without a shuffle; there are at most as many such keys as the share's inverse.
+FREQUENT_SHARE = 1 / 2000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -61,3 +67,40 @@ def text_batches(frames: Iterator[pd.DataFrame], column: str = "text") -> Iterat
         for at in np.split(np.arange(len(frame)), np.flatnonzero(np.diff(group)) + 1):
             if len(at):
                 yield frame.iloc[at]
+
+
+class Workspace:
+    """Tables that a job writes next to the checkpoints for its own later steps.
+
+    Unlike a checkpoint, a table is compressed, and can be dropped as soon as nothing
+    needs it any more.  Only what this object has written is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self.paths = spark, f"{checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}", {}
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the rows and return them as a stored table; a table of the same name is replaced, and may be read meanwhile."""
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(path)
+        self.drop(name)
+        self.paths[name] = path
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        if name in self.paths:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def join_counted(table: DataFrame, counts: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join with `counts`, which has one row per key and, in column n, how many rows of the table have that key.
+
+    Both must be stored, as they are read twice.  Rows of frequent keys stay where they
+    are and meet a small broadcast table, so that no task receives all rows of such a key.
+    """
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") > max(total * FREQUENT_SHARE, 1)
+    most = F.broadcast(counts.where(frequent))
+    return table.join(most, on).select(*table.columns, *[c for c in counts.columns if c not in on]).unionByName(
+        table.join(most, on, "left_anti").join(counts.where(~frequent), on).select(*table.columns, *[c for c in counts.columns if c not in on]))

@@ -15,6 +15,7 @@ from readykit.llm.nearest import nearest_vectors
 from readykit.llm.packing import pack_documents
 from readykit.llm.pages import extract_main_text
 from readykit.llm.quality import BASE_COLUMNS, apply_quality_rules
+from readykit.llm.repeats import describe_removal, remove_repeats
 from readykit.llm.scoring import score_texts
 from readykit.llm.simhash import near_duplicates
 from readykit.llm.tokens import count_tokens
@@ -84,3 +85,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding as four bytes, one per quarter, with its error and that of its label."""
     return describe_codes(*compress_vectors(read_table(spark, folder, "embeddings")))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    return describe_removal(remove_repeats(read_table(spark, folder, "documents")))

@@ -12,17 +12,17 @@ numbers, so that the result equals that of comparing every part with every entry
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readykit.functions.lookup import join_lookup
-from readykit.session import checkpoint_dir, cut_lineage
+from readykit.llm.common import Workspace
+from readykit.session import cut_lineage
 
 #: Closest other entries that each part carries at first, and at least.
 NEAR, MIN_NEAR = 16, 2
@@ -173,21 +173,6 @@ def _carried(state: DataFrame, b: int) -> int:
     return b
 
 
-class _Store:
-    """Keeps the latest state as a table next to the checkpoints, and removes the one before, which it wrote itself."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark, self.folder, self.number = spark, f"{checkpoint_dir(spark)}/vector-codes-{uuid.uuid4().hex}", 0
-
-    def keep(self, state: DataFrame) -> DataFrame:
-        state.write.parquet(f"{self.folder}/{self.number}")
-        if self.number:
-            old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.number - 1}")
-            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
-        self.number += 1
-        return self.spark.read.parquet(f"{self.folder}/{self.number - 1}")
-
-
 def compress_vectors(vectors: DataFrame, parts: int = 4, entries: int = 256, rounds: int = 4, scale: int = 1024) -> tuple[DataFrame, np.ndarray]:
     """Replace each of `parts` equal parts of every vector by the number of its nearest codebook entry.
 
@@ -218,14 +203,14 @@ def compress_vectors(vectors: DataFrame, parts: int = 4, entries: int = 256, rou
         for frame in frames:
             yield frame.assign(parts=[np.asarray(v, dtype=np.int64).tobytes() for v in frame.pop("numbers")])
 
-    schema, store, b = STATE.format(label=label), _Store(spark), NEAR
-    state = store.keep(_assign(kept.mapInPandas(pack, f"vec_id long, label {label}, parts binary"), books, None, b, schema))
+    schema, store, b = STATE.format(label=label), Workspace(spark, "vector-codes"), NEAR
+    state = store.keep("state", _assign(kept.mapInPandas(pack, f"vec_id long, label {label}, parts binary"), books, None, b, schema))
     for number in range(rounds):
         new = _averages(state, books)
         moved = np.sqrt(((new - books).astype(np.float64) ** 2).sum(axis=2)) * (1 + 1e-9)
         b = _carried(state, min(b, len(first) - 1)) if number else b  # the first assignment has no bounds to judge by
         books = new
-        state = store.keep(_assign(state, books, moved, b, schema))
+        state = store.keep("state", _assign(state, books, moved, b, schema))
     return state.select("vec_id", "label", "codes", "error"), books
 
 
