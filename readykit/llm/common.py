@@ -96,11 +96,12 @@ class Workspace:
 def join_counted(table: DataFrame, counts: DataFrame, on: list[str]) -> DataFrame:
     """Inner join with `counts`, which has one row per key and, in column n, how many rows of the table have that key.
 
-    Both must be stored, as they are read twice.  Rows of frequent keys stay where they
-    are and meet a small broadcast table, so that no task receives all rows of such a key.
+    Both must be stored, as they are read more than once.  Rows of frequent keys stay
+    where they are and meet a small broadcast table, so that no task receives all rows of
+    such a key.  Keys are told apart by a hash first, the same way on both sides.
     """
     total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = F.col("n") > max(total * FREQUENT_SHARE, 1)
-    most = F.broadcast(counts.where(frequent))
-    return table.join(most, on).select(*table.columns, *[c for c in counts.columns if c not in on]).unionByName(
-        table.join(most, on, "left_anti").join(counts.where(~frequent), on).select(*table.columns, *[c for c in counts.columns if c not in on]))
+    key = F.xxhash64(*on)
+    most = [r[0] for r in counts.where(F.col("n") > max(total * FREQUENT_SHARE, 1)).select(key).collect()]  # at most 1 / FREQUENT_SHARE
+    return table.where(key.isin(most)).join(F.broadcast(counts.where(key.isin(most))), on).unionByName(
+        table.where(~key.isin(most)).join(counts.where(~key.isin(most)), on))

@@ -192,11 +192,14 @@ def repeated_spots(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
             if len(frame):
                 begin = family.add(frame["passage"].tolist(), frame["spot"].to_numpy() % SPOT, frame["known"].to_numpy())
                 parts.append(frame.drop(columns="passage").assign(begin=begin))
-        for part in parts:
-            for i, doc, spot, begin in part.loc[~part["known"], [*OWNER, "spot", "begin"]].itertuples(index=False):
-                starts, ends = _runs(family.repeated[begin:begin + spot % SPOT])
-                if len(starts):
-                    yield pd.DataFrame({"id": i, "doc": doc, "spot": (spot // SPOT + starts) * SPOT + ends - starts})
+        if parts:
+            # Runs never touch: the last bytes of a passage start no window.
+            own, (starts, ends) = pd.concat(parts), _runs(family.repeated)
+            begins = own["begin"].to_numpy()
+            at = np.searchsorted(begins, starts, side="right") - 1
+            spots = (own["spot"].to_numpy()[at] // SPOT + starts - begins[at]) * SPOT + ends - starts
+            found = pd.DataFrame({"id": own["id"].to_numpy()[at], "doc": own["doc"].to_numpy()[at], "spot": spots})
+            yield found[~own["known"].to_numpy()[at]]
 
     def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
