@@ -26,10 +26,12 @@ from readykit.llm.common import Workspace, join_counted, text_batches
 
 #: Bytes of an anchor.
 ANCHOR = 64
-#: Anchors that occur more often have their windows compared by fingerprints: no task takes them all.
+#: Anchors that occur more often have their windows sorted by fingerprints, over many tasks.
 MAX_OCCURRENCES = 2_000
 #: Passages that one task sorts.
 TASK_PASSAGES = 30_000
+#: Windows in a slice of the frequent ones' common order.
+SLICE_WINDOWS = 1_000_000
 #: A spot is a place in a document and a number of windows from there on, in one number.
 SPOT = 1 << 16
 OWNER = ["id", "doc"]
@@ -204,19 +206,36 @@ def repeated_spots(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
     def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for part in range(0, len(frame), 1000):
-                out = []
-                for i, doc, spot, known, passage in frame[[*OWNER, "spot", "known", "passage"]][part:part + 1000].itertuples(index=False):
-                    at, count = divmod(spot, SPOT)
-                    out += [(i, doc, (at + w) * SPOT + 1, known, xxhash.xxh3_128_digest(passage[w:w + length])) for w in range(count)]
-                yield pd.DataFrame(out, columns=["id", "doc", "spot", "known", "window"])
+                own = frame[part:part + 1000]
+                count = own["spot"].to_numpy() % SPOT
+                offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                names = b"".join([xxhash.xxh3_128_digest(p[w:w + length]) for p, n in zip(own["passage"], count.tolist()) for w in range(n)])
+                high, low = np.frombuffer(names, np.int64).reshape(-1, 2).T
+                yield pd.DataFrame({"id": np.repeat(own["id"].to_numpy(), count), "doc": np.repeat(own["doc"].to_numpy(), count),
+                                    "spot": (np.repeat(own["spot"].to_numpy() // SPOT, count) + offset) * SPOT + 1,
+                                    "known": np.repeat(own["known"].to_numpy(), count), "high": high, "low": low})
+
+    def neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(frames, ignore_index=True).sort_values(["high", "low"])
+        if len(rows):
+            new = np.append(True, (np.diff(rows["high"]) != 0) | (np.diff(rows["low"]) != 0))
+            group = np.cumsum(new) - 1
+            repeated = (np.bincount(group) > 1) | np.maximum.reduceat(rows["known"].to_numpy(), np.flatnonzero(new))
+            rows["known"] = repeated[group]
+            rows["edge"] = new & ((group == 0) | (group == group[-1]))
+            yield rows[rows["known"] | rows["edge"]]
 
     rare, frequent = texts.where("not frequent"), texts.where("frequent")
     tasks = max(1, -(-rare.count() // TASK_PASSAGES))
     ends = rare.repartition(tasks, "anchor").mapInPandas(compare, "id long, doc long, spot long")
-    single = work.keep("windows", frequent.mapInPandas(windows, "id long, doc long, spot long, known boolean, window binary"))
-    counted = single.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.max("known").alias("elsewhere"))
-    counted = work.keep("counted", counted.where("n > 1 or elsewhere").select("window", "n"))
-    return whole.union(copied).union(ends).union(join_counted(single, counted, ["window"]).select(*OWNER, "spot"))
+    # All windows in one order, cut into slices of equal size: equal windows are neighbours, or at the edges of slices.
+    single = "id long, doc long, spot long, known boolean, high long, low long"
+    single = work.keep("windows", frequent.mapInPandas(windows, single))
+    slices = single.repartitionByRange(max(1, -(-single.count() // SLICE_WINDOWS)), "high", "low", "doc", "spot")
+    placed = work.keep("placed", slices.mapInPandas(neighbours, single.schema.add("edge", "boolean")))
+    edges = placed.where("edge").groupBy("high", "low").agg(F.count(F.lit(1)).alias("n"), F.collect_list(F.struct(*OWNER, "spot")).alias("rows"))
+    edges = edges.where("n > 1").select(F.inline("rows"))
+    return whole.union(copied).union(ends).union(placed.where("known").select(*OWNER, "spot")).union(edges)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -232,7 +251,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     named = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("doc_id", "text").alias("doc"))
     spots = repeated_spots(named.select(*OWNER, "text"), length, work)
     lists = work.keep("spots", spots.groupBy(*OWNER).agg(F.collect_list("spot").alias("spots")))
-    for name in ("met", "names", "unsettled", "windows", "counted"):
+    for name in ("met", "names", "unsettled", "windows", "placed"):
         work.drop(name)
 
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

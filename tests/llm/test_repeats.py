@@ -44,6 +44,7 @@ def overlapping_texts(rng, count):
 @pytest.mark.parametrize("limit", [3, 2000])
 def test_removal_equals_brute_force(spark, monkeypatch, length, seed, limit):
     monkeypatch.setattr(repeats, "MAX_OCCURRENCES", limit)
+    monkeypatch.setattr(repeats, "SLICE_WINDOWS", 500)
     texts = overlapping_texts(random.Random(seed), 120) + [None, "", "short", "x" * 500, "y" * 3000 + "z"]
     rows = [(i, t, 1) for i, t in enumerate(texts)]
     expected = list(left_over(texts, length))
