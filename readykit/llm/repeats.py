@@ -216,8 +216,9 @@ def repeated_spots(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
                                     "known": np.repeat(own["known"].to_numpy(), count), "high": high, "low": low})
 
     def neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(frames, ignore_index=True).sort_values(["high", "low"])
-        if len(rows):
+        parts = [frame for frame in frames if len(frame)]
+        if parts:
+            rows = pd.concat(parts).sort_values(["high", "low"])
             new = np.append(True, (np.diff(rows["high"]) != 0) | (np.diff(rows["low"]) != 0))
             group = np.cumsum(new) - 1
             repeated = (np.bincount(group) > 1) | np.maximum.reduceat(rows["known"].to_numpy(), np.flatnonzero(new))
