@@ -26,9 +26,7 @@ from readykit.llm.common import Workspace, join_counted, text_batches
 
 #: Bytes of an anchor.
 ANCHOR = 64
-#: Anchors that occur more often have their windows sorted by fingerprints, over many tasks.
-MAX_OCCURRENCES = 2_000
-#: Passages that one task sorts.
+#: Passages that one task sorts.  An anchor that has more different ones has their windows sorted by fingerprints, over many tasks.
 TASK_PASSAGES = 30_000
 #: Windows in a slice of the frequent ones' common order.
 SLICE_WINDOWS = 1_000_000
@@ -166,14 +164,15 @@ def repeated_spots(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
     work.drop("anchors")
     whole = met.where("not mixed").select(*OWNER, "spot")
 
-    mixed = met.where("mixed").drop("mixed").withColumnRenamed("n", "occurrences")
+    mixed = met.where("mixed").drop("mixed", "n")
     first = F.min(F.struct(*OWNER, "spot")).alias("first")
-    names = work.keep("names", mixed.groupBy("anchor", "name").agg(F.count(F.lit(1)).alias("n"), F.first("occurrences").alias("occurrences"), first))
-    copied = join_counted(mixed, names.where("n > 1").select("anchor", "name", "n"), ["anchor", "name"]).select(*OWNER, "spot")
+    names = work.keep("names", mixed.groupBy("anchor", "name").agg(F.count(F.lit(1)).alias("copies"), first))
+    variety = work.keep("variety", names.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")))
+    copied = join_counted(mixed, names.where("copies > 1").select("anchor", "name", F.col("copies").alias("n")), ["anchor", "name"]).select(*OWNER, "spot")
 
     # One passage of each name, with its text.
-    wanted = names.groupBy("first.id", "first.doc").agg(F.collect_list(F.struct(
-        "anchor", F.col("first.spot").alias("spot"), (F.col("n") > 1).alias("known"), (F.col("occurrences") > MAX_OCCURRENCES).alias("frequent"))).alias("wanted"))
+    wanted = join_counted(names, variety, ["anchor"]).groupBy("first.id", "first.doc").agg(F.collect_list(F.struct(
+        "anchor", F.col("first.spot").alias("spot"), (F.col("copies") > 1).alias("known"), (F.col("n") > TASK_PASSAGES).alias("frequent"))).alias("wanted"))
     unsettled = "id long, doc long, anchor long, spot long, known boolean, frequent boolean, passage binary"
 
     def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -252,7 +251,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     named = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("doc_id", "text").alias("doc"))
     spots = repeated_spots(named.select(*OWNER, "text"), length, work)
     lists = work.keep("spots", spots.groupBy(*OWNER).agg(F.collect_list("spot").alias("spots")))
-    for name in ("met", "names", "unsettled", "windows", "placed"):
+    for name in ("met", "names", "variety", "unsettled", "windows", "placed"):
         work.drop(name)
 
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -41,9 +41,9 @@ def overlapping_texts(rng, count):
 
 
 @pytest.mark.parametrize("length, seed", [(200, 1), (40, 2), (16, 3), (21, 4)])
-@pytest.mark.parametrize("limit", [3, 2000])
+@pytest.mark.parametrize("limit", [3, 30_000])
 def test_removal_equals_brute_force(spark, monkeypatch, length, seed, limit):
-    monkeypatch.setattr(repeats, "MAX_OCCURRENCES", limit)
+    monkeypatch.setattr(repeats, "TASK_PASSAGES", limit)
     monkeypatch.setattr(repeats, "SLICE_WINDOWS", 500)
     texts = overlapping_texts(random.Random(seed), 120) + [None, "", "short", "x" * 500, "y" * 3000 + "z"]
     rows = [(i, t, 1) for i, t in enumerate(texts)]
