@@ -43,13 +43,21 @@ def worker_object(name: str, make: Callable[[], object], version: object = None)
     """One object per Python worker process, made anew when its version changes.
 
     Functions reach workers by value, so their module-level state starts afresh
-    in every task; what is kept here lives as long as the worker.  It only saves
-    time: results never depend on it.
+    in every task; what is kept here lives until the worker needs another object, or
+    starts on work without one.  It only saves time: results never depend on it.
     """
     holder = sys.modules.setdefault("readykit_worker_objects", types.ModuleType("readykit_worker_objects"))
-    if name not in vars(holder) or vars(holder)[name][0] != version:
-        vars(holder)[name] = (version, make())
-    return vars(holder)[name][1]
+    if getattr(holder, "label", None) != (name, version):
+        release_worker_object()
+        holder.label, holder.kept = (name, version), make()
+    return holder.kept
+
+
+def release_worker_object() -> None:
+    """Free the memory of the object kept by this worker, if any, before work that needs none."""
+    holder = sys.modules.get("readykit_worker_objects")
+    if holder is not None:
+        holder.label = holder.kept = None
 
 
 def trim(known: dict, limit: int) -> None:

@@ -9,7 +9,6 @@ document gets the language with the largest expected share of its words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,9 +20,10 @@ from pyspark.sql import functions as F
 from readykit.llm.common import text_batches, words_of, worker_object
 
 UNKNOWN = "und"
+#: Shares into which the documents of a language are dealt before its first ones are sought.
+DEAL = 64
 #: Documents of each language to learn from at least, if it has so many.
 LEAST = 50
-LETTER = re.compile(r"[^\W\d_]")
 #: Hashed feature weights per language.
 BUCKETS = 1 << 18
 NGRAMS = (1, 2, 3, 4)
@@ -177,8 +177,11 @@ def fit_labeller(texts: list[str], labels: list[str], rounds: int = 4, span: int
 def taught_documents(training: DataFrame, max_documents: int) -> DataFrame:
     """doc_id of the documents to learn from: the first of all, and the first of each language, by a hash of the id."""
     labelled = training.where("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
-    of_each = labelled.withColumn("rank", rank).where(F.col("rank") <= LEAST).select("doc_id")
+    of_each = labelled
+    for part in (["lang", F.pmod("place", F.lit(DEAL))], ["lang"]):  # dealt out first, so that no task gets rows of a common language from every other task
+        rank = F.row_number().over(Window.partitionBy(*part).orderBy("place", "doc_id"))
+        of_each = of_each.withColumn("rank", rank).where(F.col("rank") <= LEAST).drop("rank")
+    of_each = of_each.select("doc_id")
     return labelled.orderBy("place", "doc_id", "lang").limit(max_documents).select("doc_id").union(of_each).distinct()
 
 
@@ -202,7 +205,7 @@ def identify_languages(docs: DataFrame, training: DataFrame, max_documents: int
         model = shared.value
         known, scores = worker_object("language_words", lambda: ({}, np.ones((MAX_WORDS + 1, len(model.languages)), np.float32)), version)
         for frame in text_batches(frames):
-            texts = [t.lower() if isinstance(t, str) and LETTER.search(t) else "" for t in frame["text"]]
+            texts = [t.lower() if isinstance(t, str) and any(map(str.isalpha, t)) else "" for t in frame["text"]]
             parts = [words_of(t) for t in texts]
             sizes = np.fromiter(map(len, parts), np.int64, len(parts))
             predicted, score = np.full(len(parts), UNKNOWN, object), np.zeros(len(parts))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readykit.llm.boosting import fit_trees
-from readykit.llm.common import text_batches, words_of
+from readykit.llm.common import release_worker_object, text_batches, words_of
 from readykit.session import cut_lineage
 
 SYMBOLS = "#*$%&|<>"
@@ -71,6 +71,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     """doc_id, the base statistics and the trees' features of every document."""
 
     def fold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_worker_object()
         for frame in text_batches(frames):
             rows = [text_statistics(t) for t in frame["text"]]
             out = pd.DataFrame([r[0] for r in rows], columns=BASE_COLUMNS)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readykit.llm.common import text_batches
+from readykit.llm.common import release_worker_object, text_batches
 from readykit.llm.components import connected_components
 from readykit.session import cut_lineage
 
@@ -45,6 +45,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """doc_id and fp (the fingerprint as a signed long) of every document."""
 
     def hash_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_worker_object()
         for frame in text_batches(frames):
             found = np.array([fingerprint(t, shingle) for t in frame["text"]], dtype=np.uint64).view(np.int64)
             yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "fp": found})
