@@ -14,8 +14,10 @@ from readykit.jobs.common import (
 from readykit.operators import encoders as enc
 from readykit.operators import isolation, linear, neighbors, prep
 from readykit.plans import apply as plan_apply
+from readykit.plans import store
 from readykit.plans import verdict as V
-from readykit.sources.tables import PLAN_SLOTS
+from readykit.session import cut_lineage
+from readykit.sources.tables import FLAG_COLUMNS, PLAN_SLOTS
 
 
 # Reference SQL (DuckDB, tables as views under their names).
@@ -43,9 +45,15 @@ LEFT JOIN (SELECT segment AS level, dense_rank() OVER (ORDER BY segment) AS idx
 """
 
 
+def _stored(spark: SparkSession, name: str, kind: str, fitted):
+    """Keep the fitted values as a plan of one step, for later tables, and return them as read back."""
+    return store.stored(spark, plan_apply.PreparedPlan(OBSERVATION_FEATURES, [(kind, fitted)]), name).steps[0][1]
+
+
 def _fit_apply(spark: SparkSession, data_dir: str, fit) -> DataFrame:
+    """Fit a transform, store its values under its name, and apply the stored values."""
     df = observations(spark, data_dir)
-    fitted = fit(df, OBSERVATION_FEATURES)
+    fitted = _stored(spark, fit.__name__.removeprefix("fit_"), "columns", fit(df, OBSERVATION_FEATURES))
     return fitted.transform(df, keep=[OBSERVATIONS_KEY])
 
 
@@ -109,17 +117,20 @@ def undersample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
 
 def encode_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
     df = observations(spark, data_dir)
-    return enc.fit_onehot(df, "city").indicator(df, keep=[OBSERVATIONS_KEY])
+    return _stored(spark, "onehot", "onehot", enc.fit_onehot(df, "city")).indicator(df, keep=[OBSERVATIONS_KEY])
 
 
 def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     df = observations(spark, data_dir)
-    return enc.fit_ordinal(df, "segment").transform(df, keep=[OBSERVATIONS_KEY], out="segment_index")
+    levels = _stored(spark, "ordinal", "ordinal", enc.fit_ordinal(df, "segment"))
+    return levels.transform(df, keep=[OBSERVATIONS_KEY], out="segment_index")
 
 
 def encode_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City encoded by its smoothed label mean, out of fold (fold = obs_id mod 5)."""
+    """City encoded by its smoothed label mean, out of fold (fold = obs_id mod 5); the
+    means over all folds are stored for later tables."""
     df = observations(spark, data_dir)
+    _stored(spark, "target", "target", enc.fit_target_encoding(df, "city", OBSERVATIONS_TARGET))
     return enc.target_encode_out_of_fold(
         df, "city", OBSERVATIONS_TARGET, F.pmod(F.col(OBSERVATIONS_KEY), F.lit(5)),
         keep=[OBSERVATIONS_KEY, "city", OBSERVATIONS_TARGET])
@@ -199,3 +210,37 @@ def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     nearest donor rows (standardised features both rows have)."""
     return neighbors.impute_knn(observations(spark, data_dir), KNN_FEATURES, keep=[OBSERVATIONS_KEY],
                                 key=OBSERVATIONS_KEY)
+
+
+#: Rows loaded before this time are the past that preparation is fitted on.
+FIRST_NEW_LOAD = "2026-05-01 00:00:00"
+ROBUST_STEPS = {"handle_missing": "median", "handle_outliers": "winsorize", "handle_skewness": "yeo_johnson",
+                "scaling": "robust", "encoding": "none"}
+
+
+def prepare_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly loaded rows of observations, prepared by a plan fitted on the rows before them.
+
+    The plan (median, winsorising, Yeo-Johnson, robust scaling, indicator of city) is
+    stored and read back, so a later run can prepare further rows without fitting.
+    """
+    rows = observations(spark, data_dir)
+    is_past = F.col("loaded_at") < F.lit(FIRST_NEW_LOAD).cast(rows.schema["loaded_at"].dataType)
+    past = rows.where(is_past).select(OBSERVATIONS_KEY, *OBSERVATION_FEATURES, "city")
+    _, plan = plan_apply.fit_plan(past, ROBUST_STEPS, OBSERVATIONS_KEY, None, OBSERVATION_FEATURES)
+    plan.steps.append(("indicator", enc.fit_onehot(past, "city")))
+    later = rows.where(~is_past).select(OBSERVATIONS_KEY, *OBSERVATION_FEATURES, "city")
+    return store.stored(spark, plan, "new_rows").transform(later).drop("city")
+
+
+def plan_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality flags of the lab table before and after a robust plan (median,
+    winsorising, Yeo-Johnson, VIF pruning, robust scaling): what it clears, and what remains."""
+    before = panel(spark, data_dir)
+    after, _ = plan_apply.fit_plan(before, ROBUST_STEPS | {"handle_multicollinearity": "drop_vif"}, PANEL_KEY, PANEL_TARGET, PANEL_FEATURES)
+    rows = [
+        V.assess_features(df, PANEL_TARGET).select(
+            F.lit(stage).alias("stage"), "n_rows", (F.col("n_features") + 1).alias("n_cols"), *FLAG_COLUMNS,
+            "data_quality_score", "recommended_approach")
+        for stage, df in (("before", before), ("after", cut_lineage(after)))]
+    return rows[0].unionByName(rows[1])

@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readykit.jobs.common import OBSERVATIONS, OBSERVATIONS_TARGET, PANEL, PANEL_TARGET, observations_profile, panel_profile
+from readykit.jobs.common import (
+    OBSERVATIONS, OBSERVATIONS_KEY, OBSERVATIONS_TARGET, PANEL, PANEL_KEY, PANEL_TARGET, observations_profile, panel_profile,
+)
 from readykit.plans import saved
 from readykit.plans import verdict as V
 from readykit.sources.report_store import default_report_dir, read_reports, write_reports
@@ -107,3 +109,19 @@ def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.profile_drift(read_table(spark, data_dir, "saved_reports"))
+
+
+def stored_profile_report(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, report_dir: str | None = None) -> DataFrame:
+    """Store the full profiles of observations and panel_readings as reports of one run,
+    and return them as read back: a row per column, with the score and approach that
+    planning from the stored report gives.
+
+    A rerun of a run id replaces its reports and leaves all others.
+    """
+    folder = os.path.join(report_dir or default_report_dir(spark), "profiles")
+    now = F.current_timestamp()
+    reports = saved.full_report(observations_profile(spark, data_dir, OBSERVATIONS_TARGET), OBSERVATIONS, run_id, now, OBSERVATIONS_KEY).unionByName(
+        saved.full_report(panel_profile(spark, data_dir, PANEL_TARGET), PANEL, run_id, now, PANEL_KEY))
+    write_reports(reports, folder, run_id)
+    back = read_reports(spark, folder, reports.drop("run_id"))
+    return saved.report_columns(back.where((F.col("run_id") == run_id) & F.col("dataset_name").isin(OBSERVATIONS, PANEL)))

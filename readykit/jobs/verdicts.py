@@ -101,3 +101,14 @@ def _materialised(df: DataFrame) -> DataFrame:
     """Run a small cached result now (from the calling thread) and return it."""
     df.count()
     return df
+
+
+# Tables and targets whose features are assessed without the target.
+FEATURE_TABLES = [(OBSERVATIONS, OBSERVATIONS_TARGET), (PANEL, PANEL_TARGET), ("events", "value")]
+
+
+def assess_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Are the features of each table ready for modelling, whatever its target looks like?"""
+    rows = [V.assess_features(read_table(spark, data_dir, name), target).select(F.lit(name).alias("table_name"), "*")
+            for name, target in FEATURE_TABLES]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])

@@ -62,13 +62,13 @@ def describe_extended(p: TableProfile) -> DataFrame:
 
 
 def _equal_width_bin(x, lo, hi, bins: int):
-    """Bin 1..bins of x on [lo, hi] (hi widened when equal), last bin closed."""
+    """Bin 1..bins of x on [lo, hi] (hi widened when equal), last bin closed; NULL for a missing x."""
     same = lo == hi
     lo2 = F.when(same, lo - 0.5).otherwise(lo)
     hi2 = F.when(same, hi + 0.5).otherwise(hi)
     q = F.lit(float(bins)) * (x - lo2) / (hi2 - lo2)
     q = F.least(F.greatest(q, F.lit(0.0)), F.lit(float(bins - 1)))
-    return (F.floor(q) + 1).cast("int")
+    return F.when(x.isNotNull(), (F.floor(q) + 1).cast("int"))  # greatest() and least() pass over NULL
 
 
 def _finite_ranges(p: TableProfile, names: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -159,11 +159,14 @@ def pair_density(p: TableProfile, bins: int = 10) -> DataFrame:
     }
     order = [n for n in names if n in binned]
     pairs = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), binned[a].alias("bin_a"), binned[b].alias("bin_b"))
-        for i, a in enumerate(order) for b in order[i + 1:]
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"bin_{i}").alias("bin_a"), F.col(f"bin_{j}").alias("bin_b"))
+        for i, a in enumerate(order) for j, b in enumerate(order) if i < j
     ]
+    if not pairs:
+        return spark.createDataFrame([], "col_a string, col_b string, bin_a int, bin_b int, count bigint")
     upper = (
-        p.df.select(F.inline(F.array(*pairs)))
+        p.df.select(*[binned[n].alias(f"bin_{i}") for i, n in enumerate(order)])  # each column is binned once
+        .select(F.inline(F.array(*pairs)))
         .where(F.col("bin_a").isNotNull() & F.col("bin_b").isNotNull())
         .groupBy("col_a", "col_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("count"))
     )

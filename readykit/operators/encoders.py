@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readykit.functions.columns import col
@@ -27,12 +27,15 @@ class OneHotLevels:
     levels: list[str]
 
     def indicator(self, df: DataFrame, keep=()) -> DataFrame:
-        """Long form: 'column=level', 'column=__other__', or NULL for a missing value."""
+        """Long form: the column and its `name_of_level`."""
+        return df.select(*[col(k) for k in keep], col(self.column), self.name_of_level().alias("indicator"))
+
+    def name_of_level(self) -> Column:
+        """'column=level', 'column=__other__', or NULL for a missing value."""
         c = col(self.column)
-        name = F.when(c.isNull(), F.lit(None).cast("string")).when(
+        return F.when(c.isNull(), F.lit(None).cast("string")).when(
             c.isin(*self.levels) if self.levels else F.lit(False), F.concat(F.lit(f"{self.column}="), c)
         ).otherwise(F.lit(f"{self.column}={OTHER_LEVEL}"))
-        return df.select(*[col(k) for k in keep], c, name.alias("indicator"))
 
     def column_names(self) -> list[str]:
         """'column=level' per kept level; a level whose name differs from an

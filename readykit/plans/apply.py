@@ -69,6 +69,10 @@ def _apply_step(df: DataFrame, kind: str, fitted, features: Sequence[str]) -> Da
         return _replace(df, fitted, features)
     if kind == "drop_columns":
         return df.drop(*fitted)
+    if kind == "blank":
+        return df.withColumns({name: F.lit(None).cast("double") for name in fitted}) if fitted else df
+    if kind == "indicator":
+        return df.withColumn(f"{fitted.column}_indicator", fitted.name_of_level())
     if kind == "pca":
         comps: linear.Components = fitted
         keep = [c for c in df.columns if c not in comps.features]
@@ -103,7 +107,7 @@ def _filled(df: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[str
 def fit_plan(train: DataFrame, plan: Mapping[str, str], key: str, target: str | None,
              features: Sequence[str], categorical: Sequence[str] = (), seed: int = 42,
              ) -> tuple[DataFrame, PreparedPlan]:
-    """(prepared training rows, fitted plan).
+    """(prepared training rows, fitted plan).  `readykit.plans.store` keeps fitted plans for later runs.
 
     ``features`` are the numeric feature columns; ``categorical`` are encoded
     by the encoding slot.  The target and key pass through unchanged.
@@ -125,6 +129,9 @@ def fit_plan(train: DataFrame, plan: Mapping[str, str], key: str, target: str |
         step = _FIT[missing](df, features)
         fitted.steps.append(("columns", step))
         df = _replace(df, step, features)
+        # A feature without any value here says nothing about later ones: it stays empty.
+        if unknown := [f for f, p in step.params.items() if p["fill"] is None]:
+            fitted.steps.append(("blank", unknown))
 
     outliers = plan.get("handle_outliers", "none")
     if outliers == "isolation_forest":

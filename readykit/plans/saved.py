@@ -8,11 +8,14 @@ saved many times costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readykit.operators.correlation import pearson_matrix
+from readykit.operators.normality import column_profile
+from readykit.operators.profile import TableProfile, size_estimate
 from readykit.plans import verdict as V
-from readykit.sources.tables import FLAG_COLUMNS, PLAN_SLOTS
+from readykit.sources.tables import FLAG_COLUMNS, PLAN_SLOTS, SAVED_REPORTS_SCHEMA
 
 
 def distinct_reports(saved: DataFrame) -> DataFrame:
@@ -131,3 +134,32 @@ def profile_drift(saved: DataFrame) -> DataFrame:
     return sides.join(pairs, "dataset_name").select(
         "dataset_name", "column_name", "previous_report_id", "latest_report_id", status.alias("status"),
         known("pct_missing"), known("mean"), change("n_unique").alias("n_unique_change"))
+
+
+def full_report(p: TableProfile, dataset_name: str, run_id: str, created_at: Column, key: str | None = None) -> DataFrame:
+    """A table's whole profile as one nested row, in the schema of stored reports.
+
+    key: the column that decides which values enter the normality sample.
+    """
+    profiles = column_profile(p, key).join(p.meta.select("column_name", "position"), "column_name")
+    fields = [f.name for f in SAVED_REPORTS_SCHEMA["columns"].dataType.elementType.fields]
+    profiles = profiles.agg(F.array_sort(F.collect_list(F.struct("position", F.struct(*fields).alias("c")))).alias("c")).select(F.col("c.c").alias("columns"))
+    names = V.correlation_columns(p)
+    pairs = pearson_matrix(p.df, names).agg(F.array_sort(F.collect_list(F.struct("col_a", "col_b", "r"))).alias("correlations"))
+    report = (
+        V.quality_summary(p).crossJoin(size_estimate(p).select("memory_usage_mb")).crossJoin(profiles)
+        .crossJoin(pairs.select(F.when(F.lit(len(names) > 1), F.col("correlations")).alias("correlations")))
+        .withColumns({
+            "report_id": F.xxhash64(F.lit(dataset_name), F.lit(run_id)), "dataset_name": F.lit(dataset_name), "run_id": F.lit(run_id),
+            "created_at": created_at, "target_column": F.lit(p.target)}))
+    return report.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SAVED_REPORTS_SCHEMA.fields])
+
+
+def report_columns(saved: DataFrame) -> DataFrame:
+    """One row per stored report and column: its profile, its strongest correlation, and the report's score and approach."""
+    others = F.filter("correlations", lambda c: (c["col_a"] == F.col("c.column_name")) & (c["col_b"] != F.col("c.column_name")))
+    columns = distinct_reports(saved).select("report_id", "n_rows", "correlations", F.posexplode("columns").alias("at", "c"))
+    return columns.join(replan(saved).select("report_id", "dataset_name", "data_quality_score", "recommended_approach"), "report_id").select(
+        "dataset_name", (F.col("at") + 1).cast("int").alias("position"), "c.*",
+        F.array_max(F.transform(others, lambda c: F.abs(c["r"]))).alias("max_abs_r"),
+        "n_rows", "data_quality_score", "recommended_approach")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readykit.functions.columns import INTEGRAL, FLOATING, round_half_up
+from readykit.functions.columns import INTEGRAL, FLOATING, col, round_half_up
 from readykit.operators import profile as prof
 from readykit.operators.correlation import multicollinearity
 from readykit.operators.profile import SEMANTIC_NUMERIC, TableProfile
@@ -304,3 +304,25 @@ def assess(p: TableProfile, dataset_name: str, thresholds: Thresholds = DEFAULTS
         *[plan[slot].alias(slot) for slot in PLAN_SLOTS],
         warnings_expr(plan).alias("warnings"),
     )
+
+
+def assess_features(df: DataFrame, target: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """One verdict row on the columns other than the target.
+
+    A rare or skewed target raises no flag about the features: it decides only the
+    target type and class imbalance.  Duplicates count over whole rows.
+    """
+    features, label = TableProfile(df.drop(target)), TableProfile(df.select(col(target)), target)
+    s = (
+        prof.table_overview(features).select("n_rows", F.col("n_cols").cast("int").alias("n_features"))
+        .crossJoin(prof.duplicate_count(df))
+        .crossJoin(quality_flags(features, thresholds).drop("has_class_imbalance"))
+        .crossJoin(target_type(label, thresholds))
+        .crossJoin(_imbalance_flag(label, thresholds))
+    )
+    approach = approach_expr(n_issues_expr())
+    plan = rule_plan_exprs(approach, F.col("n_rows"), thresholds)
+    return s.select(
+        F.lit(target).alias("target_column"), "target_type", "n_rows", "n_features", "duplicate_rows", *FLAG_COLUMNS,
+        score_expr(F.col("duplicate_rows")).alias("data_quality_score"), approach.alias("recommended_approach"),
+        *[plan[slot].alias(slot) for slot in PLAN_SLOTS])

@@ -27,8 +27,7 @@ JOBS = {
 def test_job_runs_on_odd_tables(spark, odd_dir, name):
     job, columns = JOBS[name]
     df = job(spark, odd_dir)
-    rows = df.collect()
-    assert len(rows) >= 0
+    assert df.collect(), "the odd tables have rows for every job"
     if columns is not None:
         assert df.columns == columns
 
