@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,7 +136,7 @@ def fit_impute_median(df: DataFrame, features: Sequence[str]) -> Fitted:
 def fit_impute_mean(df: DataFrame, features: Sequence[str]) -> Fitted:
     """Arithmetic mean of the present values; an infinity makes it infinite."""
     p = _feature_profile(df, features)
-    facts = _rows(p.facts.select("column_name", "mean"))
+    facts = _rows(p.summary.select("column_name", "mean"))
     return Fitted("impute_mean", {f: {"fill": facts[f]["mean"]} for f in features})
 
 
@@ -176,16 +178,60 @@ def fit_sqrt(df: DataFrame, features: Sequence[str]) -> Fitted:
 LAMBDA_GRID = [round(-2.0 + 0.1 * i, 1) for i in range(41)]
 
 
-def _fit_power(df: DataFrame, features: Sequence[str], kind: str) -> Fitted:
-    """Choose lambda on the fixed grid by maximum likelihood, per feature.
+def _powers(x: np.ndarray, lam: float, kind: str) -> tuple[np.ndarray, float]:
+    """Values whose variance, divided by the second result, is that of the transformed x.
+
+    Box-Cox leaves out the constant and divides at the end: Var((x^L - 1)/L) is
+    Var(x^L)/L^2, which avoids cancellation for negative L.
+    """
+    if kind == "boxcox":
+        return (np.log(x), 1.0) if lam == 0 else (x**lam, lam * lam)
+    up, down = np.maximum(x, 0), np.maximum(-x, 0)
+    above = np.log1p(up) if lam == 0 else ((1 + up) ** lam - 1) / lam
+    below = np.log1p(down) if lam == 2 else ((1 + down) ** (2 - lam) - 1) / (2 - lam)
+    return np.where(x >= 0, above, -below), 1.0
+
 
-    The log-likelihood needs the population variance of the transformed
-    values for every lambda: each distinct value is expanded to the 41
-    grid points and aggregated in two passes (means, then squared
-    deviations), with partial aggregation before each shuffle.
+def _power_moments(numbers: DataFrame, kind: str) -> DataFrame:
+    """Per column and lambda: n, sum of squared deviations of `_powers`, and sum of the Jacobian's logarithms.
+
+    Each task folds its rows into one count, mean and sum of squares per column and
+    lambda, so no value is repeated or shuffled.
     """
+    names = numbers.columns
+
+    def fold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, jsum = np.zeros(len(names)), np.zeros(len(names))
+        mean, ss = np.zeros((len(names), len(LAMBDA_GRID))), np.zeros((len(names), len(LAMBDA_GRID)))
+        with np.errstate(over="ignore", invalid="ignore"):
+            for frame in frames:
+                for i in range(len(names)):
+                    x = frame.iloc[:, i].dropna().to_numpy(dtype=float)
+                    if not len(x):
+                        continue
+                    for j, lam in enumerate(LAMBDA_GRID):
+                        y, _ = _powers(x, lam, kind)
+                        away = y.mean() - mean[i, j]
+                        ss[i, j] += ((y - y.mean()) ** 2).sum() + away**2 * n[i] * len(x) / (n[i] + len(x))
+                        mean[i, j] += away * len(x) / (n[i] + len(x))
+                    n[i] += len(x)
+                    jsum[i] += (np.log(x) if kind == "boxcox" else np.sign(x) * np.log1p(np.abs(x))).sum()
+        at, lam = np.repeat(np.arange(len(names)), len(LAMBDA_GRID)), np.tile(LAMBDA_GRID, len(names))
+        out = pd.DataFrame({"at": at, "lam": lam, "n": n[at], "mean": mean.ravel(), "ss": ss.ravel(), "j": jsum[at]})
+        yield out[out["n"] > 0]
+
+    parts = numbers.mapInPandas(fold, "at int, lam double, n double, mean double, ss double, j double")
+    merged = parts.groupBy("at", "lam").agg(  # one row per task and key
+        F.sum("n").alias("n"), F.sum("j").alias("jsum"), F.sum("ss").alias("within"),
+        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("center"), F.collect_list(F.struct("n", "mean")).alias("means"))
+    between = F.aggregate("means", F.lit(0.0), lambda total, m: total + m["n"] * (m["mean"] - F.col("center")) ** 2)
+    return merged.select(F.element_at(F.lit(names), F.col("at") + 1).alias("column_name"), "lam", "n", "jsum", (F.col("within") + between).alias("ss"))
+
+
+def _fit_power(df: DataFrame, features: Sequence[str], kind: str) -> Fitted:
+    """Choose lambda on the fixed grid by maximum likelihood, per feature, in one pass over the rows."""
     p = _feature_profile(df, features)
-    facts = _rows(p.facts.select("column_name", "n", "n_inf", "min"))
+    facts = _rows(p.summary.select("column_name", "n", "n_inf", "min"))
     eligible = [
         f for f in features
         if facts[f]["n"] > 0 and facts[f]["n_inf"] == 0 and (kind != "boxcox" or facts[f]["min"] > 0)
@@ -193,41 +239,15 @@ def _fit_power(df: DataFrame, features: Sequence[str], kind: str) -> Fitted:
     params = {f: {"lambda": None} for f in features}
     if not eligible:
         return Fitted(kind, params)
-    freq = p.numeric_freq.where(F.col("column_name").isin(*eligible))
-    grid = F.explode(F.array(*[F.lit(v) for v in LAMBDA_GRID])).alias("lam")
-    x = F.col("x")
-    lam = F.col("lam")
-    if kind == "boxcox":
-        # Var((x^L - 1)/L) = Var(x^L)/L^2, which avoids cancellation for negative L.
-        y = F.when(F.abs(lam) < 1e-12, F.log(x)).otherwise(F.pow(x, lam))
-        scale = F.when(F.abs(lam) < 1e-12, F.lit(1.0)).otherwise(lam * lam)
-        jac = F.log(x)
-    else:
-        pos = F.when(F.abs(lam) < 1e-12, F.log1p(x)).otherwise((F.pow(1 + x, lam) - 1) / lam)
-        two = 2 - lam
-        neg = F.when(F.abs(two) < 1e-12, -F.log1p(-x)).otherwise(-(F.pow(1 - x, two) - 1) / two)
-        y = F.when(x >= 0, pos).otherwise(neg)
-        scale = F.lit(1.0)
-        jac = F.signum(x) * F.log1p(F.abs(x))
-    expanded = freq.select("column_name", "x", "c", grid).select(
-        "column_name", "lam", "c", y.alias("y"), scale.alias("scale"), jac.alias("j"))
-    first = expanded.groupBy("column_name", "lam").agg(
-        F.sum("c").alias("n"), (F.sum(F.col("c") * F.col("y")) / F.sum("c")).alias("ybar"),
-        F.sum(F.col("c") * F.col("j")).alias("jsum"), F.first("scale").alias("scale"))
-    second = expanded.join(first.select("column_name", "lam", "ybar"), ["column_name", "lam"]).groupBy(
-        "column_name", "lam").agg(F.sum(F.col("c") * (F.col("y") - F.col("ybar")) ** 2).alias("ss"))
-    llf_rows = first.join(second, ["column_name", "lam"]).select(
-        "column_name", "lam", "n", "jsum", (F.col("ss") / F.col("n") / F.col("scale")).alias("var")).collect()
-    best: dict[str, tuple[float, float]] = {}
-    for r in sorted(llf_rows, key=lambda r: (r["column_name"], r["lam"])):
-        if r["var"] is None or not r["var"] > 0:
+    best: dict[str, float] = {}
+    for r in sorted(_power_moments(p.df.select(*map(col, eligible)), kind).collect(), key=lambda r: (r["column_name"], r["lam"])):
+        var = r["ss"] / r["n"] / _powers(np.ones(1), r["lam"], kind)[1]
+        if not 0 < var < INF:
             continue
-        llf = -(r["n"] / 2.0) * math.log(r["var"]) + (r["lam"] - 1) * r["jsum"]
-        cur = best.get(r["column_name"])
-        if cur is None or llf > cur[1]:
-            best[r["column_name"]] = (r["lam"], llf)
-    for f, (lam_value, _llf) in best.items():
-        params[f] = {"lambda": lam_value}
+        llf = -(r["n"] / 2.0) * math.log(var) + (r["lam"] - 1) * r["jsum"]
+        if llf > best.get(r["column_name"], -INF):
+            best[r["column_name"]] = llf
+            params[r["column_name"]] = {"lambda": r["lam"]}
     return Fitted(kind, params)
 
 
@@ -241,7 +261,7 @@ def fit_yeo_johnson(df: DataFrame, features: Sequence[str]) -> Fitted:
 
 def fit_scale_standard(df: DataFrame, features: Sequence[str]) -> Fitted:
     p = _feature_profile(df, features)
-    facts = _rows(p.facts.select("column_name", "n", "n_inf", "mean", "std", "min", "max"))
+    facts = _rows(p.summary.select("column_name", "n", "n_inf", "mean", "std", "min", "max"))
     params = {}
     for f in features:
         r = facts[f]
@@ -256,7 +276,7 @@ def fit_scale_standard(df: DataFrame, features: Sequence[str]) -> Fitted:
 
 def fit_scale_minmax(df: DataFrame, features: Sequence[str]) -> Fitted:
     p = _feature_profile(df, features)
-    facts = _rows(p.facts.select("column_name", "n", "n_inf", "min", "max"))
+    facts = _rows(p.summary.select("column_name", "n", "n_inf", "min", "max"))
     params = {}
     for f in features:
         r = facts[f]

@@ -1,7 +1,7 @@
 """Raw CSV exports stored as lines, parsed and typed with Spark expressions.
 
 A table of (file_name, line_no, line) holds many CSV files at once.  Each
-line is split at the commas outside double quotes in one pass,
+line is split at the commas outside quoted fields in one pass,
 quotes are removed and doubled quotes restored, and the usual
 missing-value tokens become NULL.  Every file keeps its own header and its
 own inferred types; a file with a line longer than its header is set aside
@@ -21,24 +21,21 @@ MISSING_TOKENS = [
 BOOLEAN_TOKENS = ["True", "TRUE", "true", "False", "FALSE", "false"]
 TRUE_TOKENS = ["True", "TRUE", "true"]
 
-# Stands for a comma outside double quotes while a line is split.
-_CUT = "\x1f"
+# A field in double quotes, in which a quote is doubled; the possessive repeats never go back.
+_QUOTED = '"([^"]*+(?:""[^"]*+)*+)"'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _unquote(field):
     """Remove enclosing double quotes and turn doubled quotes into one."""
-    inner = F.regexp_extract(field, '^"(.*)"$', 1)
-    return F.when(field.rlike('^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    inner = F.regexp_extract(field, f"^{_QUOTED}$", 1)
+    return F.when(field.rlike(f"^{_QUOTED}$"), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
 def _split_fields(line):
-    """Split at each comma that an even number of double quotes follows: cut at
-    the quotes first, and every second piece counted from the end lies outside."""
-    pieces = F.reverse(F.split(line, '"', -1))
-    marked = F.transform(pieces, lambda s, i: F.when(i % 2 == 0, F.translate(s, ",", _CUT)).otherwise(s))
-    return F.split(F.array_join(F.reverse(marked), '"'), _CUT, -1)
+    """Split at the commas outside quoted fields.  A quote elsewhere than at both ends of a field is plain text."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"), F.lit(1))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

@@ -93,3 +93,13 @@ def test_saved_reports_on_odd_tables(spark, odd_dir):
         assert r["rejected"] == sorted(r["rejected"], key=["handle_missing", "handle_outliers", "handle_skewness",
                                                              "handle_imbalance", "handle_multicollinearity",
                                                              "scaling", "encoding"].index)
+
+
+def test_csv_quotes_inside_a_field_are_text(spark):
+    """Stray quotes, control characters and long quoted fields; the lines are made up for the test."""
+    long = "x," * 20_000
+    lines = {
+        'a,5" pipe,x': ["a", '5" pipe', "x"], 'a\x1fb,c': ["a\x1fb", "c"], '"a,""b""",,"",': ['a,"b"', "", "", ""], '"open,b': ['"open', "b"],
+        '"a"b,c"': ['"a"b', 'c"'], "": [""], f'"{long}",1': [long, "1"], '"""",","': ['"', ","]}
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
+    assert [r["fields"] for r in csv.split_lines(df).orderBy("line_no").collect()] == list(lines.values())
