@@ -29,49 +29,49 @@ MIN_LANGUAGE_SHARE = 0.5
 
 
 def with_rows(docs: DataFrame) -> DataFrame:
-    """The documents with `_row`, a number that no other row has: that of its file, and of its place in the file.
+    """The documents as `doc`, and `row`, a number that no other row has: that of its file, and of its place in the file.
 
     docs: a stored table as read, so that the numbers stay the same however often it is
     read.  Ids do not serve, as they can be null or repeated.
     """
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
-    files = sorted(r["_file"] for r in placed.select("_file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
-    return placed.join(F.broadcast(numbers), "_file").withColumn("_row", F.shiftleft("_number", 40) + F.col("_place")).drop("_file", "_number", "_place")
+    placed = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    files = sorted(r["file"] for r in placed.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "number long, file string")
+    return placed.join(F.broadcast(numbers), "file").select("doc", (F.shiftleft("number", 40) + F.col("place")).alias("row"))
 
 
 def by_row(rows: DataFrame) -> DataFrame:
-    """The documents named by their rows instead of their ids."""
-    return rows.withColumn("doc_id", F.col("_row"))
+    """The texts, named by their rows instead of their ids."""
+    return rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
 
 
 def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose row is the `doc_id` of a row of `kept`."""
-    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
+    return rows.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject; a label holds for every row with its id."""
     rows = with_rows(docs)
     labels = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labels = labels.join(rows.select("doc_id", "_row"), "doc_id").select(F.col("_row").alias("doc_id"), "quality")
-    return only(rows, apply_quality_rules(by_row(rows), labels).where("kept")).select(docs.columns)
+    labels = labels.join(rows.select("doc.doc_id", "row"), "doc_id").select(F.col("row").alias("doc_id"), "quality")
+    return only(rows, apply_quality_rules(by_row(rows), labels).where("kept"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a main language."""
     rows = with_rows(docs)
     found = identify_languages(by_row(rows), docs)
-    return only(rows, found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))).select(docs.columns)
+    return only(rows, found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE)))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest id, or any if none has an id."""
     rows = with_rows(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), "_row")
-    groups = near_duplicates(by_row(rows), shingle=3).select(F.col("doc_id").alias("_row"), "component_id")
-    first = groups.join(rows.select("_row", order.alias("order")), "_row").groupBy("component_id").agg(F.min("order").alias("first"))
-    return only(rows, first.select(F.col("first._row").alias("doc_id"))).select(docs.columns)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id"), F.xxhash64("doc.text").alias("text"), "row")
+    groups = near_duplicates(by_row(rows), shingle=3).select(F.col("doc_id").alias("row"), "component_id")
+    first = groups.join(rows.select("row", order.alias("order")), "row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return only(rows, first.select(F.col("first.row").alias("doc_id")))
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,10 +80,10 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Documents are told apart by all that the mix looks at, so that those without an id
     are chosen one by one, and equal rows share one decision.
     """
-    named = docs.withColumn("_name", F.xxhash64("doc_id", "source", "text"))
-    mixed = mix_sources(named.withColumn("doc_id", F.col("_name")), queries.SOURCE_WEIGHTS)
-    copies = mixed.groupBy(F.col("doc_id").alias("_name")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    return named.join(copies, "_name").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    named = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "source", "text").alias("name"))
+    mixed = mix_sources(named.select(F.col("name").alias("doc_id"), "doc.text", "doc.source"), queries.SOURCE_WEIGHTS)
+    copies = mixed.groupBy(F.col("doc_id").alias("name")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    return named.join(copies, "name").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
