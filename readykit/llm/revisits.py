@@ -19,7 +19,7 @@ KEPT_HEADERS = [
     "transfer-encoding", "upgrade",
 ]
 #: Query parameters that only track where a visitor came from.
-TRACKING = r"^(utm_\w+|fbclid|gclid|ref)(=|$)"
+TRACKING = r"^(utm_\w+|fbclid|gclid)(=|$)"
 SLICES = 64
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -18,7 +19,10 @@ def folder(spark, tmp_path_factory):
     ids = [1, 1, None, None, *range(4, 12)]
     rows = [(i, t, "xx", "a") for i, t in zip(ids, texts)] + [(11, texts[11], "xx", "a")] * 5 + [(3, "too short", "xx", "a")]
     path = str(tmp_path_factory.mktemp("corpus"))
-    spark.createDataFrame(rows, DOCS).repartition(3).write.parquet(f"{path}/documents.parquet")
+    df = spark.createDataFrame(rows, DOCS)
+    for name in ("row", "doc", "file", "place", "number", "name", "copies", "_row", "h", "n_words"):  # names that the stages might use
+        df = df.withColumn(name, F.lit("x"))
+    df.repartition(3).write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
     return path
 
@@ -43,3 +47,11 @@ def test_mix_does_not_multiply_repeated_rows(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     # A single source is its own target: every row is taken once.
     assert held(corpus_pipeline.weighted_sources(spark, docs, folder)) == held(docs)
+
+
+def test_stages_on_an_empty_table(spark, folder, tmp_path):
+    spark.read.parquet(f"{folder}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/none")
+    docs = spark.read.parquet(f"{tmp_path}/none")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, folder)
+        assert (left.count(), left.columns) == (0, docs.columns), name
