@@ -225,7 +225,7 @@ def prepare_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     stored and read back, so a later run can prepare further rows without fitting.
     """
     rows = observations(spark, data_dir)
-    is_past = F.col("loaded_at") < F.lit(FIRST_NEW_LOAD).cast(rows.schema["loaded_at"].dataType)
+    is_past = F.coalesce(F.col("loaded_at") < F.lit(FIRST_NEW_LOAD).cast(rows.schema["loaded_at"].dataType), F.lit(False))
     past = rows.where(is_past).select(OBSERVATIONS_KEY, *OBSERVATION_FEATURES, "city")
     _, plan = plan_apply.fit_plan(past, ROBUST_STEPS, OBSERVATIONS_KEY, None, OBSERVATION_FEATURES)
     plan.steps.append(("indicator", enc.fit_onehot(past, "city")))
