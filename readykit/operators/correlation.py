@@ -5,9 +5,9 @@ NumPy (a handful of matrix products per Arrow batch), and Spark merges the
 per-partition matrices with the exact parallel update of Chan et al.  Only
 partitions x p^2 small rows are shuffled, whatever the row count.
 
-Spearman: ranks depend on which rows a pair shares, so each pair's values
-are ranked on their own (see ``readykit.operators.ranks``) and then
-correlated.
+Spearman: ranks depend on which rows a pair shares.  Every column is sorted
+once, and its ranks are corrected for each partner by running counts of the
+rows that the partner lacks.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from readykit.functions.columns import col, round_half_up
-from readykit.operators.ranks import average_ranks
+from readykit.session import cut_lineage
 
 _MOMENT_SCHEMA = T.StructType([
     T.StructField("a", T.IntegerType()),
@@ -244,55 +244,153 @@ def missing_correlation(df: DataFrame, float_columns: Sequence[str] = ()) -> Dat
     )
 
 
-def spearman_matrix(df: DataFrame, columns: Sequence[str], key_free: bool = True) -> DataFrame:
+def _tied_counts(values: np.ndarray, gaps: list[np.ndarray], wide: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For sorted values: where each different one begins, and per different value how many rows
+    hold it: all rows first, then those that lack each of the `wide` columns."""
+    begin = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
+    which = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(values))))
+    counts = np.zeros((len(begin), wide + 1), np.int64)
+    counts[:, 0] = np.bincount(which, minlength=len(begin))
+    lengths = np.fromiter(map(len, gaps), np.int64, len(gaps))
+    if lengths.any():
+        np.add.at(counts, (np.repeat(which, lengths), np.concatenate(gaps).astype(np.int64) + 1), 1)
+    return begin, which, counts
+
+
+def _neighbouring_counts(edges: pd.DataFrame) -> tuple[dict, dict]:
+    """What each piece of the sorted cells must know of the others.
+
+    edges: one row per piece and column with its first and last value and the counts of
+    all its rows and of those at either value.  Returns per (piece, column) the counts of
+    earlier pieces, those equal to its first value, and those in later pieces equal to its
+    last; and per column the counts of all rows.
+    """
+    around, totals = {}, {}
+    for column, rows in edges.sort_values(["column", "piece"]).groupby("column"):
+        rows = rows.to_dict("records")
+        for r in rows:
+            for name in ("total", "at_first", "at_last"):
+                r[name] = np.asarray(r[name], np.int64)
+        zero = np.zeros_like(rows[0]["total"])
+        before, same, last = zero, zero, None
+        for r in rows:
+            r["before"], r["earlier"] = before, same if r["first"] == last else zero
+            before = before + r["total"]
+            same = r["at_last"] + (r["earlier"] if r["first"] == r["last"] else zero)
+            last = r["last"]
+        same, first = zero, None
+        for r in reversed(rows):
+            later = same if r["last"] == first else zero
+            around[r["piece"], column] = r["before"], r["earlier"], later
+            same = r["at_first"] + (later if r["first"] == r["last"] else zero)
+            first = r["first"]
+        totals[column] = before
+    return around, totals
+
+
+def spearman_matrix(df: DataFrame, columns: Sequence[str], piece_cells: int = 500_000) -> DataFrame:
     """Spearman r on pairwise-complete rows, rounded to 3 places, both orders and diagonal.
 
-    For each unordered pair the shared rows are ranked per column (ties get
-    their mean rank) and the ranks are correlated.  Ranking folds repeated
-    values first and orders values within fine buckets, so neither a hot
-    value nor a large pair lands in one task.
+    Every column is sorted once, all columns in one range-partitioned sort whose pieces hold
+    about `piece_cells` cells; copies of one value may spread over pieces.  A value's rank
+    among the rows that a partner column shares is its rank among all rows less the rows
+    before it that the partner lacks, so each cell gets one rank per partner with gaps from
+    running counts.  The ranks then meet again by row, where all pairs are correlated at
+    once.  Ties get their mean rank.  r is NULL below 2 shared rows or for constant ranks.
     """
     columns = list(columns)
-    spark = df.sparkSession
-    if len(columns) < 2:
+    spark, p = df.sparkSession, len(columns)
+    if p < 2:
         return spark.createDataFrame([], "col_a string, col_b string, n_pairs bigint, r double")
-    clean = df.select(
-        F.monotonically_increasing_id().alias("_row"),
-        *[F.when(~F.isnan(col(c).cast("double")), col(c).cast("double")).alias(c) for c in columns],
-    )
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i + 1:]:
-            pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  col(a).alias("xa"), col(b).alias("xb")))
-    long = clean.select("_row", F.inline(F.array(*pairs))).where(
-        F.col("xa").isNotNull() & F.col("xb").isNotNull())
-    keys = ["col_a", "col_b"]
-    fa = long.groupBy(*keys, "xa").agg(F.count(F.lit(1)).alias("c"))
-    fb = long.groupBy(*keys, "xb").agg(F.count(F.lit(1)).alias("c"))
-    ra = average_ranks(fa, keys, value="xa").select(*keys, "xa", F.col("rank").alias("ra"))
-    rb = average_ranks(fb, keys, value="xb").select(*keys, "xb", F.col("rank").alias("rb"))
-    ranked = long.join(ra, [*keys, "xa"]).join(rb, [*keys, "xb"])
-    stats = ranked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.covar_pop("ra", "rb").alias("cov"),
-        F.var_pop("ra").alias("va"),
-        F.var_pop("rb").alias("vb"),
-    )
-    r = F.try_divide(F.col("cov"), F.sqrt(F.col("va") * F.col("vb")))
-    upper = stats.select(
-        *keys, "n_pairs",
-        F.when((F.col("n_pairs") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0),
-               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
-    lower = upper.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n_pairs", "r")
-    # a column against itself: rank correlation 1 unless it has fewer than 2 values or one value only
-    diag = clean.agg(*[F.struct(F.count(col(c)).alias("n"), (F.min(col(c)) < F.max(col(c))).alias("v"))
-                       .alias(c) for c in columns]).select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("col_a"), F.lit(c).alias("col_b"), F.col(f"`{c}`.n").alias("n_pairs"),
-                 F.when((F.col(f"`{c}`.n") >= 2) & F.col(f"`{c}`.v"), F.lit(1.0)).alias("r"))
-        for c in columns])))
-    grid = _pair_grid(spark, columns)
-    both = upper.unionByName(lower).unionByName(diag)
-    return grid.join(both, keys, "left").select(
-        *keys, F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
-        round_half_up(F.col("r"), 3).alias("r"))
+    # Adding 0.0 makes a negative zero equal to zero.
+    values = F.array(*[F.when(~F.isnan(col(c).cast("double")), col(c).cast("double") + F.lit(0.0)) for c in columns])
+    gaps = F.filter(F.array(*[F.when(F.col("v")[i].isNull(), F.lit(i)) for i in range(p)]), lambda i: i.isNotNull())
+    rows = df.select(values.alias("v")).select(F.monotonically_increasing_id().alias("row"), "v", gaps.alias("gaps"))
+    cells = rows.select("row", "gaps", F.posexplode("v").alias("column", "value")).where(F.col("value").isNotNull())
+    pieces = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() * p // piece_cells)
+    ordered = cut_lineage(
+        cells.repartitionByRange(pieces, "column", "value", F.xxhash64("row")).sortWithinPartitions("column", "value")
+        .withColumn("piece", F.spark_partition_id()))
+
+    def parts(frames):
+        """The columns of a task's piece; a piece has a bounded number of cells."""
+        frames = [f for f in frames if len(f)]
+        if frames:
+            for (piece, column), part in pd.concat(frames).groupby(["piece", "column"]):
+                yield piece, column, part, part["value"].to_numpy()
+
+    def summarise(frames):
+        for piece, column, part, value in parts(frames):
+            counts = _tied_counts(value, list(part["gaps"]), p)[2]
+            yield pd.DataFrame({"piece": [piece], "column": [column], "first": [value[0]], "last": [value[-1]],
+                                "total": [counts.sum(axis=0)], "at_first": [counts[0]], "at_last": [counts[-1]]})
+
+    edges = ordered.select("piece", "column", "value", "gaps").mapInPandas(
+        summarise, "piece int, column int, first double, last double, total array<long>, at_first array<long>, at_last array<long>").toPandas()
+    around, totals = _neighbouring_counts(edges)
+    present = np.stack([totals.get(i, np.zeros(p + 1, np.int64)) for i in range(p)])
+    shared = present[:, :1] - present[:, 1:]  # rows that both columns of a pair have
+    lacking = [i for i in range(p) if present[:, i + 1].any()]
+    known = spark.sparkContext.broadcast(around)
+
+    def rank(frames):
+        """Twice the distance of each cell's rank from the mean rank: for partners without gaps, then for each with gaps."""
+        for piece, column, part, value in parts(frames):
+            before, earlier, later = known.value[piece, column]
+            _, which, counts = _tied_counts(value, list(part["gaps"]), p)
+            less = np.cumsum(counts, axis=0) - counts + before
+            less[0] -= earlier
+            counts[0] += earlier
+            counts[-1] += later
+            twice = 2 * less + counts
+            ranks = np.concatenate([twice[:, :1], twice[:, :1] - twice[:, [i + 1 for i in lacking]]], axis=1)
+            ranks -= np.concatenate([present[column, :1], shared[column, lacking]])
+            for at in range(0, len(part), 10_000):
+                some = slice(at, at + 10_000)
+                yield pd.DataFrame({"row": part["row"].to_numpy()[some], "column": column, "ranks": list(ranks[which[some]])})
+
+    def multiply(frames):
+        """Sums over a task's rows of the products and squares of every pair's ranks."""
+        products, squares = np.zeros((p, p)), np.zeros((p, p))
+
+        def add(row, column, ranks):
+            _, at = np.unique(row, return_inverse=True)
+            for low in range(0, at[-1] + 1 if len(at) else 0, 1000):
+                some = slice(*np.searchsorted(at, [low, low + 1000]))
+                n = at[some][-1] - low + 1
+                table, has = np.zeros((n, p, p)), np.zeros((n, p), bool)
+                given = np.stack(ranks[some]).astype(float)
+                cells = np.repeat(given[:, :1], p, axis=1)
+                cells[:, lacking] = given[:, 1:]
+                table[at[some] - low, column[some]] = cells
+                has[at[some] - low, column[some]] = True
+                table *= has[:, None, :]
+                products[:] += np.einsum("rab,rba->ab", table, table)
+                squares[:] += np.einsum("rab,rab->ab", table, table)
+
+        held = None
+        for frame in frames:
+            held = frame if held is None else pd.concat([held, frame])
+            row = held["row"].to_numpy()
+            if not len(row):
+                continue
+            whole = np.searchsorted(row, row[-1])  # the last row may go on in the next frame
+            add(row[:whole], held["column"].to_numpy()[:whole], held["ranks"].to_numpy()[:whole])
+            held = held.iloc[whole:]
+        if held is not None:
+            add(held["row"].to_numpy(), held["column"].to_numpy(), held["ranks"].to_numpy())
+        a, b = np.divmod(np.arange(p * p), p)
+        yield pd.DataFrame({"a": a, "b": b, "product": products.ravel(), "square": squares.ravel()})
+
+    ranked = ordered.select("piece", "row", "column", "value", "gaps").mapInPandas(rank, "row long, column int, ranks array<long>")
+    sums = ranked.repartition("row").sortWithinPartitions("row").mapInPandas(
+        multiply, "a int, b int, product double, square double").groupBy("a", "b").agg(F.sum("product").alias("product"), F.sum("square").alias("square"))
+    pairs = spark.createDataFrame(
+        [(i, j, a, b, int(shared[i, j])) for i, a in enumerate(columns) for j, b in enumerate(columns)],
+        "a int, b int, col_a string, col_b string, n_pairs bigint")
+    other = sums.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("square").alias("square_b"))
+    r = F.col("product") / (F.sqrt("square") * F.sqrt("square_b"))
+    return pairs.join(sums, ["a", "b"], "left").join(other, ["a", "b"], "left").select(
+        "col_a", "col_b", "n_pairs",
+        round_half_up(F.when((F.col("n_pairs") >= 2) & (F.col("square") > 0) & (F.col("square_b") > 0),
+                             F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))), 3).alias("r"))

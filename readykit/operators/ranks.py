@@ -65,13 +65,6 @@ def with_positions(freq: DataFrame, keys: Sequence[str], value: str = "x", count
         "_bucket", "_within", "_bucket_start")
 
 
-def average_ranks(freq: DataFrame, keys: Sequence[str], value: str = "x", count: str = "c",
-                  bucket=order_bucket) -> DataFrame:
-    """1-based ranks with ties sharing the mean of their ranks: ``rank`` per (keys, value)."""
-    pos = with_positions(freq, keys, value, count, bucket)
-    return pos.withColumn("rank", F.col("before") + (F.col(count) + 1) / 2.0).drop("before")
-
-
 def values_at(freq: DataFrame, targets: DataFrame, keys: Sequence[str], value: str = "x",
               count: str = "c", bucket=order_bucket) -> DataFrame:
     """The value at each requested 0-based sorted position.

@@ -73,3 +73,29 @@ def test_missing_correlation_of_indicators(spark):
     assert set(got) == {("p", "p"), ("p", "q"), ("q", "p"), ("q", "q")}
     ind = pd.DataFrame({"p": [i % 3 == 0 for i in range(60)], "q": [i % 3 == 0 or i % 5 == 0 for i in range(60)]})
     assert got[("p", "q")] == pytest.approx(round(ind.astype(float).corr().loc["p", "q"], 3))
+
+
+@pytest.mark.parametrize("piece_cells", [60, 500_000])
+def test_spearman_with_gaps_ties_and_frequent_values(spark, piece_cells):
+    rng = np.random.default_rng(8)
+    n = 700
+    pdf = pd.DataFrame({
+        "a": rng.normal(size=n), "b": rng.integers(0, 4, n).astype(float), "often": np.where(rng.random(n) < 0.6, 3.0, rng.normal(size=n)),
+        "c": rng.exponential(size=n), "flat": 7.0, "none": np.nan, "zero": np.where(rng.random(n) < 0.5, -0.0, 0.0)})
+    pdf["c"] += pdf["a"]
+    for name, share in (("a", 0.3), ("b", 0.1), ("often", 0.5)):
+        pdf.loc[rng.random(n) < share, name] = np.nan
+    df = spark.createDataFrame(pdf).repartition(5)
+    got = {(r["col_a"], r["col_b"]): (r["n_pairs"], r["r"]) for r in corr.spearman_matrix(df, list(pdf), piece_cells).collect()}
+    assert len(got) == len(pdf.columns) ** 2
+    for a in pdf:
+        for b in pdf:
+            both = pdf[a].notna() & pdf[b].notna()
+            x, y = pdf.loc[both, a].rank(), pdf.loc[both, b].rank()
+            pairs, r = got[a, b]
+            assert pairs == both.sum()
+            if pairs < 2 or x.nunique() < 2 or y.nunique() < 2:
+                assert r is None
+            else:
+                assert r == pytest.approx(np.corrcoef(x, y)[0, 1], abs=0.00051)
+    assert {r["r"] for r in corr.spearman_matrix(df.limit(0), ["a", "b"]).collect()} == {None}
