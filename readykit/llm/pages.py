@@ -3,8 +3,9 @@
 Every element's subtree is hashed.  Spark counts on how many different pages of a
 host each subtree occurs; one that recurs on a good share of them is part of the
 site's template and goes.  An article element is a hint: inside it the share must be
-larger, and outside it short text stays only beside running text.  Elements that are
-never main text (menus, forms, scripts and the like) go by their name, role or class.
+larger, and if the page's articles hold most of its text, nothing else belongs to it.
+Elements that are never main text (menus, forms, scripts and the like) go by their
+name, role or class.
 """
 
 from __future__ import annotations
@@ -32,10 +33,15 @@ thead tr ul""".split())
 DROPPED = frozenset("""aside button canvas dialog datalist footer form head header iframe menu nav noscript object option
 script select style svg template textarea title""".split())
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: Words in a class or id that mark menus, notices, adverts, sidebars and reader comments.
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notice|pagination|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+#: Names of classes and ids that mark menus, notices, adverts, sidebars and reader comments.
+DROPPED_NAMES = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
+cookies disqus footer header menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social
+sponsor sponsored sponsors subscribe widget widgets""".split())
+#: Words that say where or in what form something stands, not what it is.
+FORM_NAMES = frozenset("""area bar block bottom box button buttons column container content first fixed form group icons inner item items last
+left link links list main outer overlay panel placeholder post posts right row section slot small sticky text top unit wrap wrapper""".split())
+#: A header named after one of these is the title of the text.
+TITLED = frozenset("article blog content entry page post story".split())
 ARTICLES = frozenset(("article", "main"))
 #: An open element on the left ends where one on the right begins.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -43,11 +49,24 @@ ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 MIN_PAGES = 3
 #: Share of a host's different pages on which a template's subtree occurs at least, outside and inside an article.
 OUTSIDE_SHARE, INSIDE_SHARE = 0.1, 0.5
-#: Characters from which a block is running text.
-RUNNING = 50
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)"
 
 
+def names_boilerplate(names: str) -> bool:
+    """Whether a class or id says that its element is no main text.
+
+    What a name means is its last word that is not about form: `share-price` is a price,
+    `nav-links` a menu.  Headers of an article are part of it.
+    """
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[_-]+", name) if w and not w[0].isdigit()]
+        while len(words) > 1 and words[-1] in FORM_NAMES:
+            words.pop()
+        if words and words[-1] in DROPPED_NAMES and not (words[-1] == "header" and TITLED.intersection(words)):
+            return True
+    return False
+
+
 class _Element:
     __slots__ = ("tag", "dropped", "article", "digest", "number")
 
@@ -106,7 +125,7 @@ class PageReader(HTMLParser):
         by_tag = tag in DROPPED and not (tag == "header" and up.article)
         by_name = not article and tag not in ("html", "body") and (
             "hidden" in named or named.get("role") in DROPPED_ROLES
-            or DROPPED_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}") is not None)
+            or names_boilerplate(f"{named.get('class') or ''} {named.get('id') or ''}"))
         self.open.append(_Element(tag, up.dropped or by_tag or by_name, up.article or article, len(self.hashes)))
         self.hashes.append(0)
         self.blocky.append(tag in BLOCKS and tag not in ("html", "body") and not self.open[-1].dropped)
@@ -135,15 +154,13 @@ class PageReader(HTMLParser):
     def main_text(self, template: frozenset[int], common: frozenset[int]) -> str:
         """The blocks outside the template's subtrees; `common` are those that count as template inside an article too."""
         hashes = np.array(self.hashes, np.uint64).view(np.int64).tolist()
-        kept = []
-        for text, article, around in self.blocks:
-            around = [n for n in around if self.blocky[n]]
-            if not any(hashes[n] in (common if self.article[n] else template) for n in around):
-                kept.append((text, article, around))
-        if any(article for _, article, _ in kept):
-            running = {n for text, article, around in kept if not article and len(text) >= RUNNING for n in around}
-            kept = [k for k in kept if k[1] or len(k[0]) >= RUNNING or not running.isdisjoint(k[2])]
-        return "\n\n".join(text for text, _, _ in kept)
+        kept = [
+            (text, article) for text, article, around in self.blocks
+            if not any(hashes[n] in (common if self.article[n] else template) for n in around if self.blocky[n])]
+        inside = sum(len(text) for text, article in kept if article)
+        if 2 * inside > sum(len(text) for text, _ in kept):
+            kept = [k for k in kept if k[1]]
+        return "\n\n".join(text for text, _ in kept)
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -151,7 +168,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
 
     pages: page_id, url, html.  A subtree belongs to a host's template if it occurs
     on at least `min_pages` pages of it and on OUTSIDE_SHARE of all, or inside an
-    article on INSIDE_SHARE; pages with the same text count once.  Character
+    article on INSIDE_SHARE; pages with the same text count once.  If article elements
+hold more than half of what is left, the rest of the page goes.  Character
     references are decoded, white space within a block becomes one space, and
     blocks are joined by an empty line.  Returns one row per row of pages: page_id,
     url, text (empty if there is none, as for null html) and n_chars.
