@@ -380,17 +380,17 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str], piece_cells: int = 50
         if held is not None:
             add(held["row"].to_numpy(), held["column"].to_numpy(), held["ranks"].to_numpy())
         a, b = np.divmod(np.arange(p * p), p)
-        yield pd.DataFrame({"a": a, "b": b, "product": products.ravel(), "square": squares.ravel()})
+        yield pd.DataFrame({"a": a, "b": b, "product": products.ravel(), "square_a": squares.ravel(), "square_b": squares.T.ravel()})
 
     ranked = ordered.select("piece", "row", "column", "value", "gaps").mapInPandas(rank, "row long, column int, ranks array<long>")
     sums = ranked.repartition("row").sortWithinPartitions("row").mapInPandas(
-        multiply, "a int, b int, product double, square double").groupBy("a", "b").agg(F.sum("product").alias("product"), F.sum("square").alias("square"))
+        multiply, "a int, b int, product double, square_a double, square_b double").groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("product", "square_a", "square_b")])
     pairs = spark.createDataFrame(
         [(i, j, a, b, int(shared[i, j])) for i, a in enumerate(columns) for j, b in enumerate(columns)],
         "a int, b int, col_a string, col_b string, n_pairs bigint")
-    other = sums.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("square").alias("square_b"))
-    r = F.col("product") / (F.sqrt("square") * F.sqrt("square_b"))
-    return pairs.join(sums, ["a", "b"], "left").join(other, ["a", "b"], "left").select(
+    r = F.col("product") / (F.sqrt("square_a") * F.sqrt("square_b"))
+    return pairs.join(sums, ["a", "b"], "left").select(
         "col_a", "col_b", "n_pairs",
-        round_half_up(F.when((F.col("n_pairs") >= 2) & (F.col("square") > 0) & (F.col("square_b") > 0),
+        round_half_up(F.when((F.col("n_pairs") >= 2) & (F.col("square_a") > 0) & (F.col("square_b") > 0),
                              F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))), 3).alias("r"))
