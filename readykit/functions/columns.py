@@ -99,6 +99,21 @@ def value_text(info: ColumnInfo) -> Column:
     return c.cast("string")
 
 
+#: Longest text, in characters, that a frequency table holds as it is.
+WHOLE_TEXT = 80
+#: Characters that stay readable of a longer one; with the digest it is longer than WHOLE_TEXT, so no short text equals it.
+TEXT_HEAD = 32
+
+
+def value_key(text: Column) -> Column:
+    """A value's text if it is short, else its beginning and its SHA-256 digest.
+
+    Different texts have different keys, and a key never takes more than 96
+    characters, so counting values moves and stores no long text.
+    """
+    return F.when(F.length(text) > WHOLE_TEXT, F.concat(F.substring(text, 1, TEXT_HEAD), F.sha2(text, 256))).otherwise(text)
+
+
 def timestamp_from_text(text: Column) -> Column:
     """Inverse of ``value_text`` for timestamp columns."""
     return F.from_utc_timestamp(text.cast("timestamp"), F.current_timezone())

@@ -11,8 +11,7 @@ SALTS = 16
 
 
 def join_lookup(table: DataFrame, lookup: DataFrame, on: list[str], how: str = "left", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join `table` with `lookup` (unique on the key columns, and stored, as it is
-    counted first) without gathering a frequent key's rows in one task.
+    """Join `table` with `lookup` (few rows a key, and stored, as it is counted first) without gathering a frequent key's rows in one task.
 
     A lookup of at most `broadcast_rows` rows is broadcast.  A larger one is
     repeated SALTS times, and each row of the table meets one of the repeats.

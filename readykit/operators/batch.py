@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readykit.functions.columns import BOOLEAN, FLOATING, INTEGRAL, STRING, round_half_up
-from readykit.operators.profile import SEMANTIC_NUMERIC, facts_from_freq, fences_of, with_types
+from readykit.operators.profile import SEMANTIC_NUMERIC, facts_from_freq, fences_of, value_counts, with_types
 from readykit.operators.ranks import exact_quantiles
 from readykit.plans import verdict as V
+from readykit.session import cut_lineage
 from readykit.sources import csv_export as csv
 from readykit.sources.tables import FLAG_COLUMNS, PLAN_SLOTS
 
@@ -41,7 +42,7 @@ class CsvBatch:
 
     @cached_property
     def freq(self) -> DataFrame:
-        return self.typed.groupBy(*KEYS, "s").agg(F.count(F.lit(1)).alias("c"), F.max("x").alias("x"))
+        return cut_lineage(value_counts(self.typed, KEYS))
 
     @cached_property
     def meta(self) -> DataFrame:

@@ -34,9 +34,9 @@ def describe_extended(p: TableProfile) -> DataFrame:
         F.sum(F.when(x == 0, F.col("c")).otherwise(0)).alias("_zeros"),
         F.sum(F.when(x < 0, F.col("c")).otherwise(0)).alias("_neg"),
         F.sum(F.when((x == inf) | (x == -inf), F.col("c")).otherwise(0)).alias("_inf"),
-        F.min(F.length("s")).alias("_min_len"),
-        (F.sum(F.col("c") * F.length("s")) / F.sum("c")).alias("_mean_len"),
-        F.max(F.length("s")).alias("_max_len"),
+        F.min(F.col("len")).alias("_min_len"),
+        (F.sum(F.col("c") * F.col("len")) / F.sum("c")).alias("_mean_len"),
+        F.max(F.col("len")).alias("_max_len"),
         F.min(ts).alias("_min_ts"),
         F.max(ts).alias("_max_ts"),
     )

@@ -186,7 +186,7 @@ def class_distribution(p: TableProfile, target: str, imbalance_share: float = 0.
     marks the classes at the lowest percentage when that is under 20%."""
     if target not in p.raw.columns:
         raise ValueError(f"target column {target!r} is not a column of the table")
-    classes = p.freq.where((F.col("column_name") == target) & F.col("s").isNotNull())
+    classes = p.with_whole_texts(p.freq.where((F.col("column_name") == target) & F.col("s").isNotNull()))
     total = classes.agg(F.sum("c").alias("_total"))
     with_pct = classes.crossJoin(F.broadcast(total)).select(
         F.col("s").alias("class_value"), F.col("c").cast("long").alias("count"),

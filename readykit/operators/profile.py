@@ -3,8 +3,9 @@
 Missing counts, ranges and moments are aggregated straight from the table:
 each task hands on one row per column.  Distinct counts, top values and exact
 quantiles need the values themselves; they share one frequency table, a long
-reshape into (column_name, value text, value as double) followed by a
-``groupBy(column_name, text).count()``.  Partial aggregation folds repeated
+reshape into (column_name, value text, value as double) followed by a count per
+column and value.  Long texts are counted by a short key (``value_key``), so none
+is shuffled or stored; the few that a result shows are read again.  Partial aggregation folds repeated
 values before the shuffle, so a hot value costs one row per task.  Jobs about
 numbers build it for the numeric columns alone (``numeric_part``).  Results are
 small per-column tables; nothing is collected.
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from readykit.functions.columns import (
-    BOOLEAN, DATETIME, INTEGRAL, NUMERIC_KINDS, ColumnInfo, col, column_infos,
-    numeric_value, round_half_up, value_text,
+    BOOLEAN, DATETIME, INTEGRAL, NESTED, NUMERIC_KINDS, OTHER, STRING, TEXT_HEAD, WHOLE_TEXT, ColumnInfo, col,
+    column_infos, numeric_value, round_half_up, value_key, value_text,
 )
+from readykit.functions.lookup import join_lookup
 from readykit.functions.missing import normalize_missing
 from readykit.functions.stats import corrected_kurtosis, corrected_skewness
 from readykit.operators.ranks import exact_quantiles
@@ -102,17 +104,33 @@ class TableProfile:
 
     @cached_property
     def freq(self) -> DataFrame:
-        """(column_name, s, x, c): each distinct value of each column with its count.
+        """(column_name, s, c, x, len): each distinct value of each column with its count.
 
-        The NULL text row of a column counts its missing cells.  It is
+        ``s`` is the value's key and ``len`` the length of its text.  The NULL row of a column counts its missing cells.  It is
         written once to the shared checkpoint folder: every later statistic
         reads it instead of rescanning the table, and a lost executor does
         not send the work back to the scan.
         """
-        freq = self.long.groupBy("column_name", "s").agg(
-            F.count(F.lit(1)).alias("c"), F.max("x").alias("x"))
+        freq = value_counts(self.long, ["column_name"])
         return cut_lineage(freq) if self.materialize else freq
 
+    def with_whole_texts(self, values: DataFrame) -> DataFrame:
+        """Rows of ``freq`` with whole texts instead of keys.
+
+        Reads the table again only for columns in which ``values`` has a long text.
+        """
+        shortened = values.where(F.col("len") > WHOLE_TEXT).select("column_name", F.col("s").alias("_key"))
+        textual = [i for i in self.infos if i.kind in (STRING, NESTED, OTHER)]
+        names = {r["column_name"] for r in shortened.select("column_name").distinct().collect()} if textual else set()
+        if not names:
+            return values
+        cells = [F.struct(F.lit(i.name).alias("column_name"), value_text(i).alias("_text"))
+                 for i in textual if i.name in names]
+        texts = self.df.select(F.inline(F.array(*cells))).where(F.length("_text") > WHOLE_TEXT)
+        texts = join_lookup(texts.withColumn("_key", value_key(F.col("_text"))), shortened, ["column_name", "_key"], "inner")
+        texts = texts.distinct().withColumnRenamed("_key", "s")
+        return values.join(texts, ["column_name", "s"], "left").withColumn("s", F.coalesce("_text", "s")).drop("_text")
+
     @cached_property
     def numeric_freq(self) -> DataFrame:
         return self.freq.where(F.col("x").isNotNull()).select("column_name", "x", "c")
@@ -152,7 +170,7 @@ class TableProfile:
             )
             for i in self.infos
         ]
-        each = self.df.select(F.inline(F.array(*cells))).withColumn("c", F.lit(1))
+        each = self.df.select(F.inline(F.array(*cells))).withColumns({"c": F.lit(1), "len": F.lit(0)})
         return facts_from_freq(each, self.meta, ["column_name"], few_keys=True).drop("n_unique", "mean_length")
 
     # ------------------------------------------------------------------ types
@@ -207,15 +225,23 @@ class TableProfile:
 
         The rank is a per-column top-k, which Spark plans as a partial limit
         before the shuffle, so no column's distinct values meet in one task.
+        Long texts are ranked among themselves by count and beginning first;
+        those that can be in the top five are then ordered by their whole text.
         """
         wanted = self.types.where(~F.col("inferred_type").isin(*SEMANTIC_NUMERIC)).select(
             "column_name", "n")
-        w = Window.partitionBy("column_name").orderBy(F.desc("c"), F.asc("s"))
-        ranked = (
-            self.freq.where(F.col("s").isNotNull())
-            .withColumn("rank", F.row_number().over(w))
+        is_long = F.col("len") > WHOLE_TEXT
+        order = F.when(is_long, F.substring("s", 1, TEXT_HEAD)).otherwise(F.col("s"))
+        possible = (
+            self.freq.where(F.col("s").isNotNull()).withColumn("_long", is_long).withColumn("_order", order)
+            .withColumn("rank", F.rank().over(
+                Window.partitionBy("column_name", "_long").orderBy(F.desc("c"), F.asc("_order"))))
             .where(F.col("rank") <= TOP_VALUES)
+            .select("column_name", "s", "c", "len")
         )
+        w = Window.partitionBy("column_name").orderBy(F.desc("c"), F.asc("s"))
+        ranked = self.with_whole_texts(possible).withColumn("rank", F.row_number().over(w)).where(
+            F.col("rank") <= TOP_VALUES)
         return ranked.join(F.broadcast(wanted), "column_name").select(
             "column_name",
             F.col("rank").cast("int").alias("rank"),
@@ -230,6 +256,13 @@ class TableProfile:
 # when many small tables are profiled at once.
 # ---------------------------------------------------------------------------
 
+def value_counts(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Count equal values: (keys, s, x) with a value's text and number become (keys, s, c, x, len)."""
+    keyed = cells.select(*keys, value_key(F.col("s")).alias("s"), "x", F.length("s").alias("len"))
+    return keyed.groupBy(*keys, "s").agg(
+        F.count(F.lit(1)).alias("c"), F.max("x").alias("x"), F.max("len").alias("len"))
+
+
 def _small_side(few_keys: bool):
     """Send one row per key to every task where the keys are one table's columns, so that no column's values gather."""
     return F.broadcast if few_keys else lambda df: df
@@ -238,7 +271,7 @@ def _small_side(few_keys: bool):
 def facts_from_freq(freq: DataFrame, meta: DataFrame, keys: list[str], few_keys: bool = False) -> DataFrame:
     """Per key: counts, distinct values, range, moments and string lengths.
 
-    ``freq`` has (keys, s, x, c); ``meta`` has (keys, position, dtype, kind),
+    ``freq`` has (keys, s, x, c, len); ``meta`` has (keys, position, dtype, kind),
     one row per profiled column, so that empty columns still get a row.
     Moments are two-pass: the mean first, then central sums over the
     distinct values, which keeps them exact to rounding for any scale.
@@ -257,7 +290,7 @@ def facts_from_freq(freq: DataFrame, meta: DataFrame, keys: list[str], few_keys:
         F.sum(F.when(x.isNotNull() & ~_finite(x), F.col("c"))).alias("_n_inf"),
         F.bool_and(F.when(x.isNotNull(), _finite(x) & (x == F.rint(x)))).alias("_whole"),
         F.sum(F.col("c") * x).alias("_sum"),
-        F.sum(F.when(present, F.col("c") * F.length("s"))).alias("_len"),
+        F.sum(F.when(present, F.col("c") * F.col("len"))).alias("_len"),
     )
     means = first.select(*keys, F.try_divide(F.col("_sum"), F.col("_n")).alias("_mean"), "_n_inf")
     finite_means = means.where((F.col("_n_inf").isNull()) | (F.col("_n_inf") == 0)).where(

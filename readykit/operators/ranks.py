@@ -8,7 +8,9 @@ To turn counts into positions, each value is mapped to an order-preserving
 bucket (a fine logarithmic grid: 4096 buckets per power of two, mirrored
 for negatives).  Bucket totals are small; their running sums give each
 bucket's first position.  Only then are values ordered, and only within one
-bucket, so the work spreads over many tasks instead of one per group.
+bucket, so the work spreads over many tasks instead of one per group.  Quantiles
+split a bucket again while it holds more values than a task should sort, as
+happens with large values that lie close together.
 """
 
 from __future__ import annotations
@@ -18,9 +20,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readykit.functions.lookup import join_lookup
+
 _POSITIVE_BASE = 1 << 23
 _INFINITE = 1 << 24
 _STEPS_PER_OCTAVE = 4096
+_SPLITS = 1 << 16  # equal parts of a range that is split again
+
+#: Different values that one task puts in order.
+SORTED_VALUES = 1_000_000
 
 
 def order_bucket(x: Column) -> Column:
@@ -66,34 +74,64 @@ def with_positions(freq: DataFrame, keys: Sequence[str], value: str = "x", count
 
 
 def values_at(freq: DataFrame, targets: DataFrame, keys: Sequence[str], value: str = "x",
-              count: str = "c", bucket=order_bucket) -> DataFrame:
+              count: str = "c", sorted_values: int = SORTED_VALUES) -> DataFrame:
     """The value at each requested 0-based sorted position.
 
-    ``targets`` has (keys, pos).  Only the buckets that hold a requested
-    position are ordered; every other value is only counted.
+    ``targets`` has (keys, pos).  Each position is first placed in a bucket, a
+    range of values; a range with more than ``sorted_values`` different values
+    is split again between its own smallest and largest value, until every
+    range fits one task.  Only then are values ordered, and only those in a
+    range that holds a requested position.  ``freq`` is read once a split, so
+    it should be stored.
     """
     keys = list(keys)
-    b = freq.withColumn("_bucket", bucket(F.col(value)))
-    starts = _bucket_starts(b, keys, count)
-    hit = (
-        targets.join(starts, keys)
-        .where((F.col("pos") >= F.col("_bucket_start"))
-               & (F.col("pos") < F.col("_bucket_start") + F.col("_bucket_n")))
-        .select(*keys, "_bucket", "_bucket_start", "pos")
-    )
-    wanted = hit.select(*keys, "_bucket").distinct()
-    cand = b.join(F.broadcast(wanted), [*keys, "_bucket"], "left_semi")
-    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    cand = cand.withColumn("_within", F.coalesce(F.sum(count).over(within), F.lit(0)))
-    located = cand.join(hit, [*keys, "_bucket"]).where(
-        (F.col("pos") >= F.col("_bucket_start") + F.col("_within"))
-        & (F.col("pos") < F.col("_bucket_start") + F.col("_within") + F.col(count))
-    )
-    return located.select(*keys, "pos", F.col(value).alias("value"))
+    x = F.col(value)
+    binned = freq.withColumn("_in", F.lit(0.0)).withColumn("_bucket", order_bucket(x))
+    wanted = targets.withColumn("_in", F.lit(0.0)).withColumn("_start", F.lit(0).cast("long"))
+    placed = None
+    while True:
+        spans = _spans_holding(binned, wanted, keys, value, count).cache()  # a row per position
+        crowded = (F.col("_values") > sorted_values) & (F.col("_lo") < F.col("_hi"))
+        fitting = spans.where(~crowded)
+        placed = fitting if placed is None else placed.unionByName(fitting)
+        spans = spans.where(crowded)
+        if spans.isEmpty():
+            break
+        share = (x - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
+        binned = _within_spans(freq, spans, keys, value).select(
+            *keys, value, count, F.col("_lo").alias("_in"), F.floor(share * _SPLITS).alias("_bucket"))
+        wanted = spans.select(*keys, "pos", "_start", F.col("_lo").alias("_in"))
+    earlier = Window.partitionBy(*keys, "_lo").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = _within_spans(freq, placed, keys, value).withColumn(
+        "_within", F.coalesce(F.sum(count).over(earlier), F.lit(0)))
+    first = F.col("_start") + F.col("_within")
+    located = ordered.join(placed.select(*keys, "_lo", "_start", "pos"), [*keys, "_lo"]).where(
+        (F.col("pos") >= first) & (F.col("pos") < first + F.col(count)))
+    return located.select(*keys, "pos", x.alias("value"))
+
+
+def _spans_holding(binned: DataFrame, wanted: DataFrame, keys: list[str], value: str, count: str) -> DataFrame:
+    """For each wanted position the bucket that holds it: its first position,
+    smallest and largest value and number of different values."""
+    group = [*keys, "_in"]
+    totals = binned.groupBy(*group, "_bucket").agg(
+        F.sum(count).alias("_n"), F.count(F.lit(1)).alias("_values"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    first = F.col("_start") + F.col("_offset")
+    return wanted.join(totals, group).where((F.col("pos") >= first) & (F.col("pos") < first + F.col("_n"))).select(
+        *keys, "pos", first.alias("_start"), "_lo", "_hi", "_values")
+
+
+def _within_spans(freq: DataFrame, spans: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The values inside any of the ranges, with their range's ends."""
+    ranges = spans.select(*keys, "_lo", "_hi").distinct()
+    return join_lookup(freq, ranges, keys, "inner").where(F.col(value).between(F.col("_lo"), F.col("_hi")))
 
 
 def exact_quantiles(freq: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                    names: Sequence[str], value: str = "x", count: str = "c") -> DataFrame:
+                    names: Sequence[str], value: str = "x", count: str = "c",
+                    sorted_values: int = SORTED_VALUES) -> DataFrame:
     """Linearly interpolated quantiles at position p*(n-1) (0-based), per group.
 
     Returns keys, ``n`` and one column per name.  Groups with no value give
@@ -107,7 +145,7 @@ def exact_quantiles(freq: DataFrame, keys: Sequence[str], probs: Sequence[float]
         lo = F.floor(h).cast("long")
         pos_exprs += [lo, F.least(lo + 1, F.col("n") - 1)]
     targets = sizes.select(*keys, F.explode(F.array_distinct(F.array(*pos_exprs))).alias("pos"))
-    found = values_at(freq, targets, keys, value, count)
+    found = values_at(freq, targets, keys, value, count, sorted_values)
     by_pos = found.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("pos", "value"))).alias("_at"))
     out = sizes.join(by_pos, keys)
