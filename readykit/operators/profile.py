@@ -238,6 +238,7 @@ class TableProfile:
                 Window.partitionBy("column_name", "_long").orderBy(F.desc("c"), F.asc("_order"))))
             .where(F.col("rank") <= TOP_VALUES)
             .select("column_name", "s", "c", "len")
+            .cache()
         )
         w = Window.partitionBy("column_name").orderBy(F.desc("c"), F.asc("s"))
         ranked = self.with_whole_texts(possible).withColumn("rank", F.row_number().over(w)).where(

@@ -94,9 +94,9 @@ def values_at(freq: DataFrame, targets: DataFrame, keys: Sequence[str], value: s
         crowded = (F.col("_values") > sorted_values) & (F.col("_lo") < F.col("_hi"))
         fitting = spans.where(~crowded)
         placed = fitting if placed is None else placed.unionByName(fitting)
-        spans = spans.where(crowded)
-        if spans.isEmpty():
+        if not spans.agg(F.count_if(crowded)).first()[0]:
             break
+        spans = spans.where(crowded)
         share = (x - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
         binned = _within_spans(freq, spans, keys, value).select(
             *keys, value, count, F.col("_lo").alias("_in"), F.floor(share * _SPLITS).alias("_bucket"))
