@@ -140,3 +140,13 @@ def test_out_of_fold_target_encoding_matches_brute_force(spark):
         g = sum(yy for _cc, yy in others) / len(others)
         same = [yy for cc, yy in others if cc == c]
         assert got[i] == pytest.approx((sum(same) + 10 * g) / (len(same) + 10))
+
+
+def test_plan_scores_rows_with_the_isolation_forest_once(spark):
+    from readykit.plans.apply import fit_plan
+
+    df = spark.range(400).selectExpr("id", "cast(id % 20 as double) a", "if(id = 7, 1e6, cast(id % 13 as double)) b")
+    prepared, _ = fit_plan(df, {"handle_outliers": "isolation_forest", "scaling": "standard"}, "id", None, ["a", "b"])
+    plan = prepared._jdf.queryExecution().toString()
+    assert "ArrowEvalPython" not in plan and "Join" not in plan
+    assert 7 not in {r["id"] for r in prepared.collect()}
