@@ -99,3 +99,11 @@ def test_spearman_with_gaps_ties_and_frequent_values(spark, piece_cells):
             else:
                 assert r == pytest.approx(np.corrcoef(x, y)[0, 1], abs=0.00051)
     assert {r["r"] for r in corr.spearman_matrix(df.limit(0), ["a", "b"]).collect()} == {None}
+
+
+def test_rank_correlation_sorts_in_small_pieces(spark, monkeypatch):
+    pieces = []
+    monkeypatch.setattr(corr, "cut_lineage", lambda df: pieces.append(df.localCheckpoint()) or pieces[-1])
+    df = spark.range(120_000, numPartitions=8).selectExpr(*[f"cast(hash(id, {i}) as double) c{i}" for i in range(20)])
+    assert corr.spearman_matrix(df, df.columns).count() == 400
+    assert max(r["count"] for r in pieces[0].groupBy("piece").count().collect()) < 250_000  # 2.4 million cells in all
