@@ -1,5 +1,7 @@
 """Pairwise correlations against NumPy/pandas on pairwise-complete rows."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -107,3 +109,33 @@ def test_rank_correlation_sorts_in_small_pieces(spark, monkeypatch):
     df = spark.range(120_000, numPartitions=8).selectExpr(*[f"cast(hash(id, {i}) as double) c{i}" for i in range(20)])
     assert corr.spearman_matrix(df, df.columns).count() == 400
     assert max(r["count"] for r in pieces[0].groupBy("piece").count().collect()) < 250_000  # 2.4 million cells in all
+
+
+def test_counts_of_a_piece_take_little_memory():
+    rng = np.random.default_rng(3)
+    values = np.sort(rng.integers(0, 80_000, 100_000).astype(float))
+    gaps = np.empty(len(values), object)
+    gaps[:] = [np.flatnonzero(row) for row in rng.random((len(values), 40)) < 0.02]
+    tracemalloc.start()
+    total, seen = np.zeros(41, np.int64), []
+    for rows, which, counts in corr._tied_counts(values, gaps, 40):
+        assert counts[:, 0].tolist() == np.unique(values[rows], return_counts=True)[1].tolist()
+        seen.append((rows.start, rows.stop))
+        total += counts.sum(axis=0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total.tolist() == [len(values), *np.bincount(np.concatenate(gaps), minlength=40)]
+    assert [stop for _, stop in seen] == [*[start for start, _ in seen[1:]], len(values)]
+    assert peak < 10e6
+
+
+def test_spearman_of_pieces_with_many_different_values(spark):
+    rng = np.random.default_rng(4)
+    pdf = pd.DataFrame({"a": rng.normal(size=12_000)})
+    pdf["b"] = (pdf["a"] + rng.normal(size=len(pdf))).round(3)
+    pdf["c"] = pdf["b"] ** 3 + rng.normal(size=len(pdf))
+    for name in pdf:
+        pdf.loc[rng.random(len(pdf)) < 0.2, name] = np.nan
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in corr.spearman_matrix(spark.createDataFrame(pdf), list(pdf), 500_000).collect()}
+    expected = pdf.corr(method="spearman")
+    assert got == {(a, b): pytest.approx(expected.loc[a, b], abs=0.00051) for a in pdf for b in pdf}
