@@ -109,6 +109,11 @@ FEATURE_TABLES = [(OBSERVATIONS, OBSERVATIONS_TARGET), (PANEL, PANEL_TARGET), ("
 
 def assess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Are the features of each table ready for modelling, whatever its target looks like?"""
-    rows = [V.assess_features(read_table(spark, data_dir, name), target).select(F.lit(name).alias("table_name"), "*")
-            for name, target in FEATURE_TABLES]
+    def one(item):
+        name, target = item
+        row = V.assess_features(read_table(spark, data_dir, name), target)
+        return _materialised(row.select(F.lit(name).alias("table_name"), "*").cache())
+
+    with ThreadPoolExecutor(max_workers=len(FEATURE_TABLES)) as pool:  # one table's small steps leave cores to the others
+        rows = list(pool.map(one, FEATURE_TABLES))
     return rows[0].unionByName(rows[1]).unionByName(rows[2])

@@ -1,6 +1,7 @@
 """Counting long texts by short keys, and quantiles of values that lie close together."""
 
 from collections import Counter
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from readykit.operators import distributions, profile
 from readykit.operators.deep import describe_extended
 from readykit.operators.profile import TableProfile
 from readykit.operators.ranks import exact_quantiles
+from readykit.plans.verdict import quality_flags
 
 HEAD = "the same beginning of every long text here, "  # longer than the readable part of a key
 
@@ -72,3 +74,21 @@ def test_quantiles_of_large_close_values(spark, sorted_values):
             low = int(at)
             expected = ordered[low] if at == low else ordered[low] + (at - low) * (ordered[low + 1] - ordered[low])
             assert value == pytest.approx(expected, rel=1e-15, abs=1e-18), name
+
+
+def test_flags_are_judged_without_rendering_numbers_and_times(spark):
+    start = datetime(2026, 1, 1)
+    rows = [(i, None if i % 9 == 0 else float(i % 40) ** 3, [0.0, -0.0, float("nan"), 2.5][i % 4], f"name {i}",
+             None if i == 5 else start + timedelta(seconds=i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, cube double, few double, name string, at timestamp")
+    whole, lean = TableProfile(df), TableProfile(df, texts=False)
+    assert quality_flags(lean).collect() == quality_flags(whole).collect()
+    facts = [{r["column_name"]: r for r in p.types.drop("mean_length").collect()} for p in (lean, whole)]
+    for name in ("id", "cube", "few", "name"):
+        for got, expected in zip(facts[0][name], facts[1][name]):  # sums may differ in their last digits
+            assert got == (pytest.approx(expected, rel=1e-9) if isinstance(expected, float) else expected)
+    assert facts[0]["few"]["n_unique"] == 2
+    assert facts[0]["at"]["n_missing"] == 1
+    assert lean.quartiles.orderBy("column_name").collect() == whole.quartiles.orderBy("column_name").collect()
+    assert lean.freq.where("column_name = 'at'").count() == 2  # present and missing, however many times differ
+    assert lean.freq.where("column_name = 'cube' and s <> ''").isEmpty()
